@@ -67,7 +67,7 @@ def repair_partial_dates(col: Column | str, strict: bool = True) -> Column:
     ).otherwise(s)
     if strict:
         return F.to_date(repaired, "yyyyMMdd")
-    return F.try_to_date(repaired, F.lit("yyyyMMdd"))
+    return F.try_to_date(repaired, "yyyyMMdd")
 
 
 def derive_full_name(first: Column | str, last: Column | str) -> Column:
@@ -99,7 +99,7 @@ def contains_pattern(col: Column | str, term: str) -> Column:
     """
     escaped = term.replace("\\", "\\\\")
     pattern = F.concat(F.lit("%"), F.lower(F.lit(escaped)), F.lit("%"))
-    return F.lower(_c(col)).like(pattern)
+    return F.like(F.lower(_c(col)), pattern)
 
 
 def validate_month(bound: str | None) -> str | None:
