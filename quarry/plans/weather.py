@@ -58,9 +58,10 @@ def bulk_load_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_reload(read_table(spark, data_dir, "station_measurements"), path)
 
 
-def _half_away_tenths(total: Column, n: Column) -> Column:
-    pos = half_up_div("_s", "_n")
-    neg = -half_up_div("-_s", "_n")
+def half_away_tenths(total: Column, n: Column, total_name: str = "_s", n_name: str = "_n") -> Column:
+    """Exact mean of integer tenths, rounded half away from zero; NULL when ``n`` is 0."""
+    pos = half_up_div(total_name, n_name)
+    neg = -half_up_div(f"-{total_name}", n_name)
     return F.when(n > 0, F.when(total >= 0, pos).otherwise(neg))
 
 
@@ -72,7 +73,7 @@ def summarize(weather: DataFrame) -> DataFrame:
         F.sum((F.col("measurement") * 10).cast("bigint")).alias("_s"),
         F.count("measurement").alias("_n"),
     )
-    tenths = _half_away_tenths(F.col("_s"), F.col("_n"))
+    tenths = half_away_tenths(F.col("_s"), F.col("_n"))
     return sums.select(
         "station_name",
         "min",
