@@ -143,6 +143,36 @@ def latest_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def fetch_manifest(archives: DataFrame, profile_url: str, status_url: str, archive_list_url: str) -> DataFrame:
+    """Every document a load needs: per player a profile, a status and an archive list
+    (URL templates take the lower-cased user name as ``{}``), and each listed archive."""
+    players = archives.select(F.lower("username").alias("username")).distinct()
+    per_player = players.select(
+        "username",
+        F.explode(
+            F.array(
+                F.struct(F.lit("profile").alias("endpoint"), F.format_string(profile_url, "username").alias("url")),
+                F.struct(F.lit("status").alias("endpoint"), F.format_string(status_url, "username").alias("url")),
+                F.struct(F.lit("archives").alias("endpoint"), F.format_string(archive_list_url, "username").alias("url")),
+            )
+        ).alias("d"),
+    ).select("d.url", "d.endpoint", "username")
+    listed = listed_archives(archives).select(
+        F.col("archive_url").alias("url"), F.lit("games").alias("endpoint"), "username"
+    )
+    return per_player.unionByName(listed)
+
+
+def fetch_responses(manifest: DataFrame, fetcher, partitions: int | None = None) -> DataFrame:
+    """Fetch the manifest in parallel and return landed-response rows."""
+    from quarry.sources.fetch import fetch_documents
+
+    fetched = fetch_documents(manifest, "url", fetcher, partitions)
+    return manifest.join(fetched, "url").select(
+        "url", "endpoint", "username", "fetched_at", "http_status", "body"
+    )
+
+
 def unseen_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed archives never fetched (no games response with that URL, any status)."""
     listed = listed_archives(read_table(spark, data_dir, "chess_archives"))
