@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import validate_month
+from quarry.operators.joins import bounded_broadcast
 from quarry.operators.nested import explode_records, is_json_object
 from quarry.sinks import append_rows, read_back, replace_table, table_exists
 from quarry.sources import read_table
@@ -388,7 +389,7 @@ def ingest_activity(
     """Replace profiles, load new game archives and append status snapshots for the
     players listed in ``archives``; returns rows written per resource."""
     spark = archives.sparkSession
-    players = archives.select(F.lower("username").alias("username")).distinct()
+    players = bounded_broadcast(archives.select(F.lower("username").alias("username")).distinct())
     mine = responses.join(players, F.lower(responses["username"]) == players["username"], "left_semi")
     profiles = replace_profiles(mine, f"{folder}/profiles")
     games = ingest_games(archives, mine, GamesStore(spark, f"{folder}/games"), start, end)

@@ -230,13 +230,11 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """(site, exact time) keys occurring more than once, with their distinct power values.
 
-    Rows are hash-partitioned once on the key; both aggregation levels then run inside
-    that partitioning, so raw rows cross the network once.
+    Two aggregation levels, each combined map-side before its shuffle: first per
+    (key, power value), then per key. A key holding a large share of the rows is thus
+    reduced inside every task before it is shuffled, never sent whole to one task.
     """
-    by_key = raw.repartition("site_id", "date_time")
-    per_value = by_key.groupBy("site_id", "date_time", "ac_power").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_value = raw.groupBy("site_id", "date_time", "ac_power").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_value.groupBy("site_id", "date_time")
         .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("power_values"))
