@@ -220,6 +220,36 @@ def load_grid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Per system and day: quarter hours from the first to the last reading, how many
+    hold a reading and how many are missing (logger outages within the day)."""
+    per_day = readings.groupBy("system_id", F.to_date("read_on").alias("day")).agg(
+        F.min("read_on").alias("first_reading"),
+        F.max("read_on").alias("last_reading"),
+        F.count(F.lit(1)).alias("present_slots"),
+    )
+    expected = (
+        F.timestamp_diff("MINUTE", F.col("first_reading"), F.col("last_reading")) / 15 + 1
+    ).cast("bigint")
+    return per_day.select(
+        "system_id",
+        "day",
+        "first_reading",
+        "last_reading",
+        expected.alias("expected_slots"),
+        "present_slots",
+        (expected - F.col("present_slots")).alias("missing_slots"),
+    )
+
+
+def readings_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing quarter hours per system and day in the resampled readings."""
+    systems, _ = build_systems(read_table(spark, data_dir, "pv_systems"))
+    readings, _ = build_readings(read_raw_power(spark, data_dir), systems)
+    return reading_gaps(readings)
+
+
+
 def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per site that has no entry in the systems dimension."""
     systems, _ = build_systems(read_table(spark, data_dir, "pv_systems"))
@@ -419,3 +449,12 @@ checks AS (
 )
 SELECT test, target, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks
 """
+
+READINGS_GAP_REPORT_SQL = f"""
+WITH {_SYSTEMS_CTE}, {_BUCKETS_CTE}
+SELECT system_id, CAST(read_on AS DATE) AS day, min(read_on) AS first_reading, max(read_on) AS last_reading,
+       CAST(date_diff('minute', min(read_on), max(read_on)) / 15 + 1 AS BIGINT) AS expected_slots,
+       count(*) AS present_slots,
+       CAST(date_diff('minute', min(read_on), max(read_on)) / 15 + 1 AS BIGINT) - count(*) AS missing_slots
+FROM readings GROUP BY ALL
+"""

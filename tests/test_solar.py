@@ -20,3 +20,7 @@ from tests.oracle import assert_same
 )
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
+
+
+def test_gap_report_matches_reference_sql(spark, sf001):
+    assert_same(solar.readings_gap_report(spark, sf001), sf001, solar.READINGS_GAP_REPORT_SQL)
