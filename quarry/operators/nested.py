@@ -47,3 +47,27 @@ def flatten_struct(df: DataFrame, col: str, prefix: str | None = None) -> DataFr
     for name in nested:
         flat = flatten_struct(flat, name)
     return flat
+
+
+def child_table(df: DataFrame, parent_key: str, array_col: str) -> DataFrame:
+    """A nested array as its own table: parent key, 0-based position and the element
+    (struct elements become columns)."""
+    rows = df.select(parent_key, F.posexplode(array_col).alias("position", "_value"))
+    element = df.schema[array_col].dataType.elementType
+    if isinstance(element, T.StructType):
+        return rows.select(parent_key, F.col("position").cast("int"), "_value.*")
+    return rows.select(parent_key, F.col("position").cast("int"), F.col("_value").alias(array_col))
+
+
+def flatten_records(df: DataFrame, key: str) -> dict[str, DataFrame]:
+    """Nested records as relational tables: objects become prefixed columns of the main
+    table; every array column becomes a child table keyed by ``key`` and position."""
+    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    main = df.drop(*arrays)
+    for f in main.schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            main = flatten_struct(main, f.name)
+    tables = {"main": main}
+    for name in arrays:
+        tables[name] = child_table(df, key, name)
+    return tables

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import clamp_non_negative, half_up_div, milli_units, quarter_hour, trim_blank
+from quarry.operators.changes import delete_where
+from quarry.operators.columns import on_grid
 from quarry.operators.ids import assign_dense_ids
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.quality import (
@@ -194,9 +196,9 @@ def grid_readings(raw: DataFrame, systems: DataFrame) -> tuple[DataFrame, DataFr
     and exact time become their exact mean.
     """
     known, unknown = _known(raw, systems)
-    on_grid = known.where(F.minute("date_time").isin(0, 15, 30, 45))
+    kept = delete_where(known, ~on_grid("date_time"))
     sums = (
-        on_grid.select(
+        kept.select(
             F.col("site_id").alias("system_id"),
             F.col("date_time").alias("read_on"),
             milli_units(clamp_non_negative("ac_power")).alias("_milli"),

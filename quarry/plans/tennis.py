@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import contains_pattern, derive_full_name, normalize_compact_dates, repair_partial_dates
+from quarry.operators.columns import filter_pair, replace_columns, select_by_pattern
 from quarry.operators.aggregates import pivot_counts, seasonal_order, union_distinct, year_spine
 from quarry.operators.quality import (
     AcceptedValues,
@@ -49,8 +50,8 @@ MODEL_YEARS = (1968, 2023)
 MODEL_MIN_DATE_RANGE = (dt.date(1967, 12, 1), dt.date(2023, 12, 31))
 # Columns forced to text when reading the yearly files.
 TEXT_COLUMNS = {"winner_seed": T.StringType(), "loser_seed": T.StringType(), "tourney_date": T.StringType()}
-# Per-player statistics are named w_* and l_*; the pattern is unanchored on purpose.
-STATISTICS_PATTERN = r"w_|l_"
+# Per-player statistics are named w_* and l_*; the patterns are unanchored on purpose.
+STATISTICS_PATTERNS = ("w_.*", "l_.*")
 
 
 def rounds_table(spark: SparkSession) -> DataFrame:
@@ -65,8 +66,8 @@ def levels_table(spark: SparkSession) -> DataFrame:
 
 
 def typed_matches(raw: DataFrame) -> DataFrame:
-    """Matches with ``tourney_date`` parsed from ``YYYYMMDD`` (failing on bad text)."""
-    return raw.withColumn("tourney_date", normalize_compact_dates("tourney_date"))
+    """Matches with ``tourney_date`` parsed from ``YYYYMMDD`` in place (failing on bad text)."""
+    return replace_columns(raw, tourney_date=normalize_compact_dates("tourney_date"))
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +122,11 @@ def players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rows(raw: DataFrame) -> DataFrame:
     """The matches model: model years only, statistics columns dropped, rows with a surface."""
-    import re
-
     typed = typed_matches(raw)
     lo, hi = MODEL_YEARS
-    kept = [c for c in typed.columns if not re.search(STATISTICS_PATTERN, c)]
     year = F.year("tourney_date")
-    return typed.where((year >= lo) & (year < hi) & F.col("surface").isNotNull()).select(*kept)
+    in_model = typed.where((year >= lo) & (year < hi) & F.col("surface").isNotNull())
+    return select_by_pattern(in_model, STATISTICS_PATTERNS)
 
 
 def model_checks() -> list:
@@ -332,8 +331,7 @@ def top_rivalry(labelled: DataFrame) -> tuple[str, str]:
 
 def h2h_rows(labelled: DataFrame, a: str, b: str) -> DataFrame:
     """Labelled matches between ``a`` and ``b`` in either role, names compared exactly."""
-    w, l = F.col("winner_name"), F.col("loser_name")
-    return labelled.where(((w == a) & (l == b)) | ((w == b) & (l == a)))
+    return filter_pair(labelled, ("winner_name", "loser_name"), a, b)
 
 
 def head_to_head(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None):
