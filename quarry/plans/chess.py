@@ -286,9 +286,10 @@ def ingest_games(
 
     ok = fetched.where(F.col("_ok"))
     games = game_rows(ok, ["archive_url", "owner", "load_batch"]).select(*GAME_COLUMNS, "load_batch")
-    games = games.checkpoint(eager=True)
     overwrite = {"partitionOverwriteMode": "dynamic"}
     games.write.mode("overwrite").options(**overwrite).partitionBy("load_batch").parquet(store.games)
+    # Bodies are parsed once, by the write; this batch is read back from its partition.
+    written = spark.read.parquet(store.games).where(F.col("load_batch") == batch)
 
     failed = fetched.where(~F.col("_ok") & ~F.coalesce(F.col("http_status") == 404, F.lit(False)))
     failed.select(
@@ -302,7 +303,7 @@ def ingest_games(
         "load_batch",
     ).write.mode("overwrite").options(**overwrite).partitionBy("load_batch").parquet(store.quarantine)
 
-    counts = games.groupBy("archive_url").agg(F.count(F.lit(1)).alias("games"))
+    counts = written.groupBy("archive_url").agg(F.count(F.lit(1)).alias("games"))
     loaded = (
         fetched.where(F.col("_ok") | (F.col("http_status") == 404))
         .join(counts, "archive_url", "left")
@@ -315,7 +316,7 @@ def ingest_games(
         )
     )
     append_rows(loaded, store.ledger)
-    return games.drop("load_batch")
+    return written.select(*GAME_COLUMNS)
 
 
 def ingest_chess_games(spark: SparkSession, data_dir: str) -> DataFrame:
