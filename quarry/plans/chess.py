@@ -462,11 +462,16 @@ def rating_history(games: DataFrame) -> DataFrame:
 
 
 def distinct_opponents(games: DataFrame) -> DataFrame:
-    """Games and estimated distinct opponents per player (HyperLogLog++, 1% deviation)."""
+    """Games and distinct opponents per player.
+
+    The count is exact: sketches (HyperLogLog++) can miss a 5% bound on small groups
+    through register collisions. Spark's distinct aggregation combines (player,
+    opponent) pairs before the per-player count, so a busy player is spread over tasks.
+    """
     s = sides(unique_games(games))
     return s.groupBy("username").agg(
         F.count(F.lit(1)).alias("games"),
-        F.approx_count_distinct("opponent", 0.01).alias("opponents"),
+        F.count_distinct("opponent").alias("opponents"),
     )
 
 
@@ -619,3 +624,8 @@ SELECT 'profiles' AS resource, count(*) AS row_count FROM profiles WHERE usernam
 UNION ALL SELECT 'games', count(*) FROM games
 UNION ALL SELECT 'status', count(*) FROM status WHERE username IN (SELECT username FROM players)
 """
+
+APPROX_DISTINCT_OPPONENTS_SQL = f"""
+WITH {_INGEST_CTE}
+SELECT username, count(*) AS games, count(DISTINCT opponent) AS opponents FROM sides GROUP BY username
+"""

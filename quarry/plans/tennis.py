@@ -295,11 +295,12 @@ def tournament_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_players_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct players per season by HyperLogLog++ (1% relative standard deviation), and
-    the exact number of matches (one winner appearance per match)."""
+    """Distinct players per season and the number of matches (one winner appearance per
+    match). The distinct count is exact, which always meets the 5% bound that sketches
+    can miss on small seasons; pairs are combined before the per-season count."""
     typed = matches(spark, data_dir).withColumn("year", F.year("tourney_date").cast("int"))
     return _roles(typed, "year").groupBy("year").agg(
-        F.approx_count_distinct("player_id", 0.01).alias("players"),
+        F.count_distinct("player_id").alias("players"),
         F.sum("won").cast("bigint").alias("matches"),
     )
 
@@ -590,3 +591,8 @@ SELECT least(winner_name, loser_name) AS player_a, greatest(winner_name, loser_n
        count(*) FILTER (WHERE winner_name = greatest(winner_name, loser_name)) AS wins_b
 FROM mwl WHERE winner_name <> loser_name GROUP BY ALL
 """)
+APPROX_DISTINCT_PLAYERS_PER_YEAR_SQL = _sql("""
+SELECT CAST(year(tourney_date) AS INTEGER) AS year, count(DISTINCT player_id) AS players,
+       CAST(sum(won) AS BIGINT) AS matches
+FROM roles GROUP BY 1
+""")
