@@ -72,3 +72,19 @@ def test_conform_casts_and_fills_defaults(spark):
     df = spark.createDataFrame([("a", "1.25")], "x string, y string")
     out = conform(df, schema=spark.createDataFrame([], "id string, v decimal(5,2), n int").schema, defaults={"n": 0})
     assert [tuple(r) for r in out.collect()] == [("a", __import__("decimal").Decimal("1.25"), 0)]
+
+
+def test_bad_readings_batch_is_refused_and_target_untouched(spark, tmp_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from quarry.plans import solar
+
+    schema = "system_id bigint, read_on timestamp_ntz, power decimal(10,3)"
+    t = dt.datetime(2020, 1, 1, 10, 0)
+    path = f"{tmp_dir}/readings"
+    solar.write_checked_readings(spark.createDataFrame([(1, t, Decimal("1.000"))], schema), path)
+    bad = spark.createDataFrame([(1, t, Decimal("-1.000")), (1, t, Decimal("2.000")), (None, t, None)], schema)
+    with pytest.raises(ValueError, match="check_power_non_negative"):
+        solar.write_checked_readings(bad, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, t, Decimal("1.000"))]
