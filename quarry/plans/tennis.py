@@ -48,8 +48,15 @@ SURFACES = ("Grass", "Hard", "Clay", "Carpet")
 MODEL_YEARS = (1968, 2023)
 # Range the published model's earliest tournament date must fall in.
 MODEL_MIN_DATE_RANGE = (dt.date(1967, 12, 1), dt.date(2023, 12, 31))
-# Columns forced to text when reading the yearly files.
-TEXT_COLUMNS = {"winner_seed": T.StringType(), "loser_seed": T.StringType(), "tourney_date": T.StringType()}
+# Columns forced to text when reading the yearly files: seeds keep leading zeros and
+# codes, dates are parsed strictly afterwards, and ids such as 2001-339 would otherwise
+# be inferred as timestamps.
+TEXT_COLUMNS = {
+    "tourney_id": T.StringType(),
+    "winner_seed": T.StringType(),
+    "loser_seed": T.StringType(),
+    "tourney_date": T.StringType(),
+}
 # Per-player statistics are named w_* and l_*; the patterns are unanchored on purpose.
 STATISTICS_PATTERNS = ("w_.*", "l_.*")
 
@@ -77,7 +84,8 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_match_files(spark: SparkSession, template: str, start: int, stop: int, path: str) -> DataFrame:
     """Read yearly CSV files ``range(start, stop)`` with seeds and dates as text, parse the
     dates and create the matches table only if it does not exist."""
-    raw = scan_csv_range(spark, template, start, stop, TEXT_COLUMNS)
+    probe = spark.read.option("header", True).csv(template.format(start)).columns
+    raw = scan_csv_range(spark, template, start, stop, {c: t for c, t in TEXT_COLUMNS.items() if c in probe})
     create_if_absent(typed_matches(raw), path)
     return read_back(spark, path)
 
