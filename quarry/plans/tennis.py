@@ -204,7 +204,13 @@ SEARCH_TERM = "an"
 
 
 def search_names(names: DataFrame, term: str) -> DataFrame:
-    return names.where(contains_pattern("player", term))
+    """Names containing ``term`` ignoring case, with the term bound as a SQL parameter
+    (``%`` and ``_`` stay wildcards, backslash is an ordinary character)."""
+    return names.sparkSession.sql(
+        "SELECT player FROM {names} WHERE lower(player) LIKE '%' || lower(:term) || '%'",
+        args={"term": term.replace("\\", "\\\\")},
+        names=names,
+    )
 
 
 def search_players(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM) -> DataFrame:
