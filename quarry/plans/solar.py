@@ -32,6 +32,7 @@ from quarry.operators.quality import (
     Unique,
     quality_report,
     require_passed,
+    same_rows,
 )
 from quarry.operators.resample import bucket_sums, mean_from_sums
 from quarry.sinks import append_rows, export_tables, read_back, replace_table, restore_tables
@@ -351,8 +352,7 @@ def export_solar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name, df in written:
         back = restored[name]
-        same = back.exceptAll(df).limit(1).count() == 0 and df.exceptAll(back).limit(1).count() == 0
-        rows.append((name, back.count(), same))
+        rows.append((name, back.count(), same_rows(df, back)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, restored boolean")
 
 

@@ -88,3 +88,12 @@ def test_bad_readings_batch_is_refused_and_target_untouched(spark, tmp_dir):
     with pytest.raises(ValueError, match="check_power_non_negative"):
         solar.write_checked_readings(bad, path)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, t, Decimal("1.000"))]
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    from quarry.operators.quality import same_rows
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    assert same_rows(a, a.orderBy("k"))
+    assert not same_rows(a, a.dropDuplicates())
+    assert not same_rows(a, a.where("k = 1"))
