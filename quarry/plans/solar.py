@@ -37,7 +37,7 @@ from quarry.operators.quality import (
 from quarry.operators.resample import bucket_sums, mean_from_sums
 from quarry.sinks import append_rows, export_tables, read_back, replace_table, restore_tables
 from quarry.sources import read_table
-from quarry.workspace import run_folder
+from quarry.workspace import run_concurrently, run_folder
 
 SYSTEMS_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType(), False), T.StructField("name", T.StringType(), False)]
@@ -155,8 +155,10 @@ def run_solar_job(spark: SparkSession, data_dir: str, run: str) -> dict[str, Dat
     replace_table(no_name, f"{run}/systems_quarantine")
     systems = read_back(spark, f"{run}/systems", SYSTEMS_SCHEMA)
     readings, unknown = build_readings(raw, systems)
-    replace_table(unknown, f"{run}/readings_quarantine")
-    readings = write_checked_readings(readings, f"{run}/readings")
+    _, readings = run_concurrently(
+        lambda: replace_table(unknown, f"{run}/readings_quarantine"),
+        lambda: write_checked_readings(readings, f"{run}/readings"),
+    )
     replace_table(daily_energy(readings), f"{run}/daily_energy")
     return {
         "systems": systems,
@@ -181,8 +183,11 @@ def load_power_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "solar-readings")
     systems, _ = build_systems(read_table(spark, data_dir, "pv_systems"))
     readings, unknown = build_readings(read_raw_power(spark, data_dir), systems)
-    replace_table(unknown, f"{run}/readings_quarantine")
-    return write_checked_readings(readings, f"{run}/readings")
+    _, checked = run_concurrently(
+        lambda: replace_table(unknown, f"{run}/readings_quarantine"),
+        lambda: write_checked_readings(readings, f"{run}/readings"),
+    )
+    return checked
 
 
 def solar_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,8 +344,10 @@ def export_solar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.plans.tariffs import PRICES_SCHEMA, load_prices
 
     run = run_folder(spark, "solar-export")
-    tables = run_solar_job(spark, data_dir, f"{run}/tables")
-    prices = load_prices(spark, data_dir, f"{run}/tables")
+    tables, prices = run_concurrently(
+        lambda: run_solar_job(spark, data_dir, f"{run}/tables"),
+        lambda: load_prices(spark, data_dir, f"{run}/tables"),
+    )
     written = [
         ("systems", tables["systems"]),
         ("prices", prices),

@@ -33,3 +33,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint directory."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/quarry-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*steps):
+    """Run independent steps (callables that submit Spark jobs) from parallel threads.
+
+    Spark schedules jobs from different threads side by side, so a branch of many small
+    jobs overlaps a branch of large ones instead of waiting for it. Returns the steps'
+    results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
