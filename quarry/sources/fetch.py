@@ -13,6 +13,7 @@ import glob
 import hashlib
 import os
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -28,13 +29,25 @@ Fetcher = Callable[[str], tuple[int, str | None]]
 
 
 class HttpFetcher:
-    """GET a URL; HTTP errors become their status, a network failure becomes status 0."""
-
-    def __init__(self, timeout: float = 30.0, headers: dict[str, str] | None = None):
+    """GET a URL; HTTP errors become their status, a network failure becomes status 0.
+
+    Server errors (5xx) and network failures are retried with exponential backoff;
+    a 404 or any other final status is returned as it is.
+    """
+
+    def __init__(
+        self,
+        timeout: float = 30.0,
+        headers: dict[str, str] | None = None,
+        retries: int = 3,
+        backoff_seconds: float = 1.0,
+    ):
         self.timeout = timeout
         self.headers = headers or {"User-Agent": "quarry-fetch"}
+        self.retries = retries
+        self.backoff_seconds = backoff_seconds
 
-    def __call__(self, url: str) -> tuple[int, str | None]:
+    def _once(self, url: str) -> tuple[int, str | None]:
         request = urllib.request.Request(url, headers=self.headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
@@ -44,6 +57,15 @@ class HttpFetcher:
         except (urllib.error.URLError, TimeoutError, OSError):
             return 0, None
 
+    def __call__(self, url: str) -> tuple[int, str | None]:
+        status, body = self._once(url)
+        for attempt in range(self.retries):
+            if status != 0 and status < 500:
+                break
+            time.sleep(self.backoff_seconds * 2**attempt)
+            status, body = self._once(url)
+        return status, body
+
 
 def url_key(url: str) -> str:
     return hashlib.sha256(url.encode("utf-8")).hexdigest()

@@ -96,3 +96,25 @@ def test_create_modes_and_export_round_trip(spark, tmp_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     files = os.listdir(os.path.join(tmp_dir, "export", "t"))
     assert any(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_http_fetcher_retries_server_errors(monkeypatch):
+    from quarry.sources import fetch
+
+    answers = iter([(502, "<html>bad gateway</html>"), (0, None), (200, '{"games": []}')])
+    fetcher = fetch.HttpFetcher(retries=3, backoff_seconds=0)
+    monkeypatch.setattr(fetcher, "_once", lambda url: next(answers))
+    assert fetcher("https://example.test/a") == (200, '{"games": []}')
+    gone = fetch.HttpFetcher(retries=3, backoff_seconds=0)
+    monkeypatch.setattr(gone, "_once", lambda url: (404, None))
+    assert gone("https://example.test/b") == (404, None)
+
+
+def test_parallel_fetch_from_landed_documents(spark, tmp_dir):
+    from quarry.sources.fetch import FolderFetcher, fetch_documents, url_key
+
+    os.makedirs(os.path.join(tmp_dir, f"key={url_key('https://example.test/1')}"))
+    _write(os.path.join(tmp_dir, f"key={url_key('https://example.test/1')}", "part-0.txt"), '{"a": 1}\n')
+    manifest = spark.createDataFrame([("https://example.test/1",), ("https://example.test/2",), ("https://example.test/1",)], "url string")
+    rows = {r.url: (r.http_status, r.body) for r in fetch_documents(manifest, "url", FolderFetcher(tmp_dir), 2).collect()}
+    assert rows == {"https://example.test/1": (200, '{"a": 1}'), "https://example.test/2": (404, None)}
