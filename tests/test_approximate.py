@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.plans import chess, irradiance, solar, tennis, weather

@@ -6,9 +6,8 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.functions import clean_numeric_text, contains_pattern, derive_full_name, validate_month
+from quarry.functions import contains_pattern, derive_full_name, validate_month
 from quarry.operators.aggregates import pivot_counts, year_spine
 from quarry.operators.changes import ACCEPTED, delete_where, first_come_accept
 from quarry.operators.ids import assign_dense_ids, next_key

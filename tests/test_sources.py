@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import flowers, irradiance, tennis
 from quarry.plans.flights import load_flights
