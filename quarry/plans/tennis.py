@@ -413,6 +413,12 @@ def head_to_head_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return h2h_pivot(rows, a, b, ["round"], rank="round_order")
 
 
+def head_to_head_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins of each of the two players per year of their meetings (the timeline series)."""
+    rows, a, b = head_to_head(spark, data_dir)
+    return h2h_pivot(rows.withColumn("year", F.year("tourney_date")), a, b, ["year"])
+
+
 def head_to_head_tournament_order(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _, _ = head_to_head(spark, data_dir)
     return seasonal_order(rows, "tourney_name", "tourney_date").select(
@@ -584,6 +590,11 @@ FROM h2h GROUP BY {key}
 
 
 HEAD_TO_HEAD_BY_TOURNAMENT_SQL = _h2h_pivot_sql("tourney_name")
+HEAD_TO_HEAD_BY_YEAR_SQL = _sql("""
+SELECT CAST(year(tourney_date) AS INTEGER) AS year, count(*) FILTER (WHERE winner_name = a) AS wins_a,
+       count(*) FILTER (WHERE winner_name = b) AS wins_b
+FROM h2h GROUP BY 1
+""")
 HEAD_TO_HEAD_BY_SURFACE_SQL = _h2h_pivot_sql("surface")
 HEAD_TO_HEAD_BY_LEVEL_SQL = _h2h_pivot_sql("level")
 HEAD_TO_HEAD_BY_ROUND_SQL = _h2h_pivot_sql("round")

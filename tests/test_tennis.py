@@ -24,6 +24,7 @@ CASES = [
     (tennis.head_to_head_by_surface, tennis.HEAD_TO_HEAD_BY_SURFACE_SQL),
     (tennis.head_to_head_by_level, tennis.HEAD_TO_HEAD_BY_LEVEL_SQL),
     (tennis.head_to_head_by_round, tennis.HEAD_TO_HEAD_BY_ROUND_SQL),
+    (tennis.head_to_head_by_year, tennis.HEAD_TO_HEAD_BY_YEAR_SQL),
     (tennis.head_to_head_tournament_order, tennis.HEAD_TO_HEAD_TOURNAMENT_ORDER_SQL),
     (tennis.head_to_head_year_spine, tennis.HEAD_TO_HEAD_YEAR_SPINE_SQL),
     (tennis.head_to_head_tournament_count, tennis.HEAD_TO_HEAD_TOURNAMENT_COUNT_SQL),
