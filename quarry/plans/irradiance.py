@@ -97,8 +97,8 @@ def irradiance_power_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
     hourly = hourly_rows(read_table(spark, data_dir, "irradiance_docs"))
     listing = read_table(spark, data_dir, "pv_systems").groupBy("system_id").agg(
-        F.first("latitude").alias("latitude"),
-        F.first("longitude").alias("longitude"),
+        F.min("latitude").alias("latitude"),
+        F.min("longitude").alias("longitude"),
         F.max("dc_capacity_kw").alias("dc_capacity_kw"),
     )
     sites = nearest_systems(hourly.select("latitude", "longitude").distinct(), listing)

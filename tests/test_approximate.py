@@ -65,7 +65,7 @@ def test_distinct_opponents_within_five_percent(spark, sf001):
 def test_nearest_system_matches_brute_force(spark, sf001):
     docs = read_table(spark, sf001, "irradiance_docs").select("latitude", "longitude").distinct()
     listing = read_table(spark, sf001, "pv_systems").groupBy("system_id").agg(
-        F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
+        F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"),
         F.max("dc_capacity_kw").alias("dc_capacity_kw"),
     )
     got = irradiance.nearest_systems(docs, listing).toPandas()

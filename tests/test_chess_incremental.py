@@ -84,3 +84,16 @@ def test_monthly_results_count_each_game_once(spark, inputs, tmp_dir):
     games = chess.ingest_games(archives, responses, chess.GamesStore(spark, tmp_dir))
     rows = {(r.username, r.wins, r.losses, r.games) for r in chess.monthly_results(games.union(games)).collect()}
     assert rows == {("amy", 5, 0, 5), ("bob", 0, 5, 5)}
+
+
+def test_second_activity_run_adds_no_games_and_repeats_status(spark, sf001, tmp_dir):
+    from quarry.sources import read_table
+
+    archives = read_table(spark, sf001, "chess_archives")
+    responses = read_table(spark, sf001, "chess_responses")
+    first = {r.resource: r.row_count for r in chess.ingest_activity(archives, responses, tmp_dir).collect()}
+    second = {r.resource: r.row_count for r in chess.ingest_activity(archives, responses, tmp_dir).collect()}
+    assert first["games"] > 0 and second["games"] == 0
+    assert second["profiles"] == first["profiles"]
+    assert second["status"] == first["status"]
+    assert spark.read.parquet(f"{tmp_dir}/status").count() == 2 * first["status"]
