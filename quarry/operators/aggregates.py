@@ -44,9 +44,12 @@ def month_day(date_col: str) -> Column:
     return F.date_format(F.col(date_col), "MM-dd")
 
 
-def seasonal_order(df: DataFrame, category: str, date_col: str) -> DataFrame:
-    """Categories numbered 1, 2, ... by their earliest MM-DD in any year, then by name."""
-    firsts = df.groupBy(category).agg(F.min(month_day(date_col)).alias("first_month_day"))
+def seasonal_order(df: DataFrame, category: str, date_col: str, *extra: Column) -> DataFrame:
+    """Categories numbered 1, 2, ... by their earliest MM-DD in any year, then by name.
+
+    ``extra`` aggregates are computed in the same grouping pass.
+    """
+    firsts = df.groupBy(category).agg(F.min(month_day(date_col)).alias("first_month_day"), *extra)
     numbered = assign_dense_ids(firsts, ["first_month_day", category], start=1, id_col="position")
     return numbered.withColumn("position", F.col("position").cast("int"))
 

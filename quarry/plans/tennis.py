@@ -301,11 +301,10 @@ def career_year_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tournament_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = matches(spark, data_dir)
-    order = seasonal_order(typed, "tourney_name", "tourney_date")
-    editions = typed.groupBy("tourney_name").agg(F.count_distinct("tourney_id").alias("editions"))
-    return order.join(editions, "tourney_name").select(
-        "tourney_name", "first_month_day", "position", "editions"
+    order = seasonal_order(
+        typed, "tourney_name", "tourney_date", F.count_distinct("tourney_id").alias("editions")
     )
+    return order.select("tourney_name", "first_month_day", "position", "editions")
 
 
 def approx_distinct_players_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
