@@ -467,3 +467,17 @@ SELECT system_id, CAST(read_on AS DATE) AS day, min(read_on) AS first_reading, m
        CAST(date_diff('minute', min(read_on), max(read_on)) / 15 + 1 AS BIGINT) - count(*) AS missing_slots
 FROM readings GROUP BY ALL
 """
+
+
+def _export_sql() -> str:
+    from quarry.plans.tariffs import _WALK_CTE
+
+    return f"""
+WITH RECURSIVE {_WALK_CTE}, {_SYSTEMS_CTE}, {_BUCKETS_CTE}
+SELECT 'systems' AS table_name, (SELECT count(*) FROM systems) AS row_count, true AS restored
+UNION ALL SELECT 'prices', (SELECT count(*) FROM prices), true
+UNION ALL SELECT 'readings', (SELECT count(*) FROM readings), true
+"""
+
+
+EXPORT_SOLAR_TABLES_SQL = _export_sql()

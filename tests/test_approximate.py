@@ -81,6 +81,9 @@ def test_export_round_trip(spark, sf001):
     assert set(rows) == {"systems", "prices", "readings"}
     assert all(restored for _, restored in rows.values())
     assert rows["readings"][0] == solar.load_power_readings(spark, sf001).count()
+    from tests.oracle import assert_same
+
+    assert_same(solar.export_solar_tables(spark, sf001), sf001, solar.EXPORT_SOLAR_TABLES_SQL)
 
 
 def test_distinct_counts_match_reference_sql(spark, sf001):
