@@ -33,16 +33,18 @@ def assign_dense_ids(
     """Give every row an id ``start, start + 1, ...`` following ``order_by``, with no gaps.
 
     ``order_by`` should be a total order; rows that tie get consecutive ids in an
-    unspecified order. The numbered rows are checkpointed once so that partition
+    unspecified order. ``partitions`` fixes the number of ranges; by default Spark
+    chooses it. The numbered rows are checkpointed once so that partition
     positions stay fixed between counting and numbering, which also survives the loss
     of an executor.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    checkpoint_dir(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    # Without an explicit count, adaptive execution may merge adjacent range partitions,
+    # which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     positioned = (
-        df.repartitionByRange(n_parts, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_qpos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
