@@ -39,8 +39,9 @@ def run_concurrently(*steps):
     """Run independent steps (callables that submit Spark jobs) from parallel threads.
 
     Spark schedules jobs from different threads side by side, so a branch of many small
-    jobs overlaps a branch of large ones instead of waiting for it. Returns the steps'
-    results in order; the first failure is raised.
+    jobs overlaps a branch of large ones instead of waiting for it. Two branches that
+    both scan large inputs gain nothing: they compete for the same cores. Returns the
+    steps' results in order; the first failure is raised.
     """
     from concurrent.futures import ThreadPoolExecutor
 
