@@ -32,6 +32,7 @@ def inputs(spark):
             (BASE + "2022/01", "games", "amy", t, 200, _games(2, "01")),
             (BASE + "2022/02", "games", "amy", t, 502, "<html>bad gateway</html>"),
             (BASE + "2022/02", "games", "amy", t + dt.timedelta(hours=1), 200, _games(3, "02")),
+            # a made-up truncated body, as a broken download would leave it
             (BASE + "2022/03", "games", "amy", t, 200, '{"games": [{"url": "trunc'),
         ],
         RESPONSES,
