@@ -45,7 +45,13 @@ def clean_station_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_reload(measurements: DataFrame, path: str) -> DataFrame:
     """Create the weather table if absent, then replace its rows with the measurements
-    conformed to the declared types (a value that does not fit fails the load)."""
+    conformed to the declared types (a value that does not fit fails the load).
+
+    The replace is one write job: its files appear at job commit, together with the
+    ``_SUCCESS`` marker, so readers see the old rows gone and either no new files (a
+    failed load) or all of them, never a partial load marked complete. Output files
+    hold at most ``BULK_FILE_ROWS`` rows each.
+    """
     spark = measurements.sparkSession
     create_if_absent(spark.createDataFrame([], WEATHER_SCHEMA), path)
     rows = conform(measurements.select("id", "measurement"), WEATHER_SCHEMA)

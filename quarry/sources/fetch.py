@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# fetched_at is the UTC wall time of the fetch.
 RESPONSE_SCHEMA = "url string, http_status int, body string, fetched_at timestamp_ntz"
 
 Fetcher = Callable[[str], tuple[int, str | None]]
@@ -102,7 +103,8 @@ def fetch_documents(manifest: DataFrame, url_col: str, fetcher: Fetcher, partiti
             rows = []
             for url in batch["url"]:
                 status, body = fetcher(url)
-                rows.append((url, int(status), body, dt.datetime.now()))
+                fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                rows.append((url, int(status), body, fetched_at))
             yield pd.DataFrame(rows, columns=["url", "http_status", "body", "fetched_at"])
 
     return keys.mapInPandas(run, RESPONSE_SCHEMA)
