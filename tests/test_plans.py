@@ -1,6 +1,7 @@
 """The physical plans have the shape the jobs rely on at scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from quarry.plans import meters, solar, tennis
@@ -37,7 +38,19 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [" in scan and "winner_name" in scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
 
 
+def _exchanges(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) (?:Exchange|ShuffleQueryStage)", plan, flags=re.MULTILINE))
+
+
 def test_channel_alignment_is_one_shuffle(spark, sf001):
     plan = plan_of(meters.meter_alignment(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") <= 1 or plan.count("Exchange (") <= 1
+    assert _exchanges(plan) == 1
     assert "Join" not in plan
+
+
+def test_daily_energy_shuffles_twice(spark, sf001):
+    systems, _ = solar.build_systems(read_table(spark, sf001, "pv_systems"))
+    readings, _ = solar.build_readings(solar.read_raw_power(spark, sf001), systems)
+    plan = plan_of(solar.daily_energy(readings))
+    # one shuffle per aggregation level of the readings; the systems side adds its own
+    assert _exchanges(plan) <= 3
