@@ -97,3 +97,31 @@ def test_same_rows_counts_repeats_and_nulls(spark):
     assert same_rows(a, a.orderBy("k"))
     assert not same_rows(a, a.dropDuplicates())
     assert not same_rows(a, a.where("k = 1"))
+
+
+def test_foreign_key_check_without_broadcast_gives_same_counts(spark, monkeypatch):
+    from quarry.operators import quality
+
+    child = spark.createDataFrame([(1,), (2,), (2,), (None,), (9,)], "k bigint")
+    parent = spark.createDataFrame([(1,), (2,)], "id bigint")
+    checks = [quality.ForeignKey(("k",), parent, ("id",), target="k"), quality.NotNull("k")]
+    folded = [(r.test, r.failures) for r in quality.quality_report(child, checks).collect()]
+    monkeypatch.setattr(quality, "fits_broadcast", lambda df, max_rows=0: False)
+    monkeypatch.setattr(quality, "bounded_broadcast", lambda df, max_rows=0: df)
+    separate = [(r.test, r.failures) for r in quality.quality_report(child, checks).collect()]
+    assert folded == separate == [("foreign_key", 1), ("not_null", 1)]
+
+
+def test_bounded_broadcast_only_hints_small_sides(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from quarry.operators.joins import bounded_broadcast
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    for side, hinted in ((bounded_broadcast(big, max_rows=10), False), (bounded_broadcast(big, max_rows=1000), True)):
+        out = io.StringIO()
+        with redirect_stdout(out):
+            fact.join(side, "k").explain(True)
+        assert ("ResolvedHint (strategy=broadcast)" in out.getvalue()) == hinted
