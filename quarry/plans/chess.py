@@ -261,7 +261,7 @@ class GamesStore:
         if not table_exists(self.spark, self.games):
             return self.spark.createDataFrame([], T.StructType([]))
         committed = self.ledger_rows().select("load_batch").distinct()
-        return self.spark.read.parquet(self.games).join(F.broadcast(committed), "load_batch", "left_semi")
+        return self.spark.read.parquet(self.games).join(bounded_broadcast(committed), "load_batch", "left_semi")
 
 
 def ingest_games(
