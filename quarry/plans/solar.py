@@ -140,10 +140,14 @@ def build_readings(raw: DataFrame, systems: DataFrame) -> tuple[DataFrame, DataF
 
 
 def write_checked_readings(readings: DataFrame, path: str) -> DataFrame:
-    """Materialize the readings once, refuse them if a constraint fails, then write."""
+    """Materialize the readings once, refuse them if a constraint fails, then write.
+
+    Files are written sorted by (system, time), so Parquet row-group statistics let
+    later filters on a system or a period skip most of the table.
+    """
     staged = readings.checkpoint(eager=True)
     require_passed(quality_report(staged, readings_checks(staged)), "readings batch")
-    replace_table(staged, path)
+    replace_table(staged.sortWithinPartitions("system_id", "read_on"), path)
     return read_back(readings.sparkSession, path, READINGS_SCHEMA)
 
 
