@@ -91,3 +91,16 @@ def test_distinct_counts_match_reference_sql(spark, sf001):
 
     assert_same(tennis.approx_distinct_players_per_year(spark, sf001), sf001, tennis.APPROX_DISTINCT_PLAYERS_PER_YEAR_SQL)
     assert_same(chess.approx_distinct_opponents(spark, sf001), sf001, chess.APPROX_DISTINCT_OPPONENTS_SQL)
+
+
+def test_hourly_power_is_the_mean_of_the_hour(spark, sf001):
+    import datetime as dt
+    from decimal import Decimal
+
+    readings = spark.createDataFrame(
+        [(1, dt.datetime(2020, 6, 1, 10, m), Decimal(p)) for m, p in ((0, "10.000"), (15, "20.000"), (45, "60.000"))]
+        + [(1, dt.datetime(2020, 6, 1, 11, 0), Decimal("5.000"))],
+        "system_id bigint, read_on timestamp_ntz, power decimal(10,3)",
+    )
+    got = {r.time.hour: r.power_w for r in irradiance.hourly_power(readings).collect()}
+    assert got == {10: 30.0, 11: 5.0}
