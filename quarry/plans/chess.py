@@ -27,7 +27,7 @@ from quarry.operators.joins import bounded_broadcast
 from quarry.operators.nested import explode_records, is_json_object
 from quarry.sinks import append_rows, read_back, replace_table, table_exists
 from quarry.sources import read_table
-from quarry.workspace import run_folder
+from quarry.workspace import run_concurrently, run_folder
 
 SIDE = T.StructType(
     [
@@ -389,13 +389,18 @@ def ingest_activity(
 ) -> DataFrame:
     """Replace profiles, load new game archives and append status snapshots for the
     players listed in ``archives``; returns rows written per resource."""
+    validate_month(start)
+    validate_month(end)
     spark = archives.sparkSession
     players = bounded_broadcast(archives.select(F.lower("username").alias("username")).distinct())
     mine = responses.join(players, F.lower(responses["username"]) == players["username"], "left_semi")
-    profiles = replace_profiles(mine, f"{folder}/profiles")
-    games = ingest_games(archives, mine, GamesStore(spark, f"{folder}/games"), start, end)
     before = spark.read.parquet(f"{folder}/status").count() if table_exists(spark, f"{folder}/status") else 0
-    status = append_status(mine, f"{folder}/status")
+    # The three resources are independent, so their (mostly small) jobs run side by side.
+    profiles, games, status = run_concurrently(
+        lambda: replace_profiles(mine, f"{folder}/profiles"),
+        lambda: ingest_games(archives, mine, GamesStore(spark, f"{folder}/games"), start, end),
+        lambda: append_status(mine, f"{folder}/status"),
+    )
     rows = [
         ("profiles", profiles.count()),
         ("games", games.count()),

@@ -98,3 +98,12 @@ def test_second_activity_run_adds_no_games_and_repeats_status(spark, sf001, tmp_
     assert second["profiles"] == first["profiles"]
     assert second["status"] == first["status"]
     assert spark.read.parquet(f"{tmp_dir}/status").count() == 2 * first["status"]
+
+
+def test_activity_load_checks_bounds_before_writing_anything(spark, inputs, tmp_dir):
+    import os
+
+    archives, responses = inputs
+    with pytest.raises(ValueError):
+        chess.ingest_activity(archives, responses, tmp_dir, start="2022/1")
+    assert os.listdir(tmp_dir) == []
