@@ -99,7 +99,11 @@ def judge_lines(docs: DataFrame, most_lost: float = 0.5, symbol_share: float = 0
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that are kept, each with its cleaned text."""
-    return with_text(judge_lines(docs).where("kept"), F.col("cleaned")).select(*docs.columns)
+    # Spark would copy the rules into a filter below the projections, once per mention of each
+    # measure. It leaves filters alone that need a column which is new in every run.
+    judged = judge_lines(docs).withColumn("_row", F.monotonically_increasing_id())
+    kept = judged.where(F.col("kept") & (F.col("_row") >= 0))
+    return with_text(kept, F.col("cleaned")).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
