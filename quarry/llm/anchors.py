@@ -105,6 +105,14 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             first, size = i + 1, 0
 
 
+def joined_runs(runs: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows with those that follow directly on one another made one."""
+    doc, text, start, count = (runs[c].to_numpy() for c in ("doc", "text_hash", "start", "count"))
+    follows = (doc[1:] == doc[:-1]) & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    first = np.flatnonzero(np.r_[True, ~follows])
+    return runs.iloc[first].assign(count=np.add.reduceat(count, first))
+
+
 def shared_anchors(texts: DataFrame, method: Method) -> DataFrame:
     """``(doc, key)`` for the anchors that at least two documents have."""
 
@@ -155,26 +163,33 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
     keys = staged(shared_anchors(texts, method), "anchors").groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             docs, hashes, wanted = batch["doc"].to_numpy(), batch["text_hash"].to_numpy(), batch["keys"].to_numpy()
-            rows = []
+            parts = []
             for first, some in chunks([t.encode() for t in batch["text"]]):
                 s = method.read(some)
                 key, doc, start, count, lead = anchor_runs(s, method.window, method.gram)
-                mark = lambda d: (d + 1) * 0x5851F42D4C957F2D  # one number for a document's index and a key
-                known = np.concatenate([np.asarray(k, np.int64) ^ np.int64(mark(i) % 2**62) for i, k in enumerate(wanted[first : first + len(some)])])
-                marks = np.array([mark(i) % 2**62 for i in range(len(some))], np.int64)
-                for r in np.flatnonzero(np.isin(key ^ marks[doc], known)):
-                    a, b, d = start[r], start[r] + count[r] + method.window - 2, doc[r]
-                    piece = s.data[s.starts_at[a] : s.ends_at[b]]
-                    base = s.ends[d - 1] if d else 0
-                    rows.append((key[r], docs[first + d], hashes[first + d], a - base, count[r], lead[r], piece))
-            pieces = pd.DataFrame(rows, columns=[f.split()[0] for f in PIECES.split(",")])
-            if len(pieces):
-                least = pieces.groupby("piece", sort=False)["doc"].transform("min")
-                # Pieces that a smaller document of the batch has whole are done.
-                pieces.loc[pieces["doc"] > least, "piece"] = None
-                yield pieces.drop_duplicates(["doc", "text_hash", "start"])
+                # One number stands for a document's place in the chunk and an anchor.
+                marks = np.arange(1, len(some) + 1) * np.int64(0x5851F42D4C957F2D)
+                known = [np.asarray(k, np.int64) ^ mark for k, mark in zip(wanted[first : first + len(some)], marks)]
+                hit = np.flatnonzero(np.isin(key ^ marks[doc], np.concatenate(known)))
+                doc, start, count = doc[hit], start[hit], count[hit]
+                begin, end = s.starts_at[start].tolist(), s.ends_at[start + count + method.window - 2].tolist()
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "key": key[hit], "doc": docs[first + doc], "text_hash": hashes[first + doc],
+                            "start": start - np.r_[0, s.ends][doc], "count": count, "lead": lead[hit],
+                            "piece": [s.data[i:j] for i, j in zip(begin, end)],
+                        }
+                    )
+                )
+            pieces = pd.concat(parts)
+            # Pieces that a smaller document of the batch has whole are done.
+            done = (pieces["doc"] > pieces.groupby("piece", sort=False)["doc"].transform("min")).to_numpy()
+            yield pieces[~done].drop_duplicates(["doc", "text_hash", "start"])
+            if done.any():
+                yield joined_runs(pieces[done]).assign(piece=None)
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, held = ["doc", "text_hash", "start", "count"], None
