@@ -122,8 +122,8 @@ def pack_documents(
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[list[Piece]]:
         encoder, held, waiting = PieceEncoder(tokenizer, BYTE_PIECES), [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + END
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+                ids += END
                 n = len(ids) // 4
                 whole = n - n % capacity
                 for start in range(0, whole, capacity):

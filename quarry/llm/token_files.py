@@ -42,7 +42,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
-        for level in range(max(1, int(ids.max(initial=0)).bit_length()) - 1, -1, -1):
+        most = int(ids.max(initial=0))
+        ids = ids.astype(np.min_scalar_type(most))
+        for level in range(max(1, most.bit_length()) - 1, -1, -1):
             bits = (ids >> level & 1).astype(bool)
             packed = np.packbits(bits)
             ones = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8)))).reshape(-1, BLOCK // 8)
@@ -55,12 +57,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in their order: the planes undone from the last to the first."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for level, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size).astype(bool)
             before = np.empty_like(out)
             before[~bits] = out[:zeros]
-            before[bits] = out[zeros:] | np.uint32(1 << level)
+            before[bits] = out[zeros:] | out.dtype.type(1 << level)
             out = before
         return out
 
@@ -132,8 +134,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens:
             return pd.DataFrame([row], columns=[f.split()[0] for f in SHARD_SCHEMA.split(",")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(encoder.encode(text) + END)
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+                held.append(ids + END)
                 keys.append(doc_id)
                 lengths.append(len(held[-1]) // 4)
                 size += lengths[-1]

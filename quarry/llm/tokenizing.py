@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Iterator, Sequence
 
 from tokenizers import Tokenizer
 
@@ -30,28 +32,31 @@ BYTE_PIECES = re.compile(
 )
 
 
-class PieceEncoder(dict):
-    """Maps pieces to their ids as little-endian unsigned 32-bit bytes.
+class PieceEncoder:
+    """Encodes texts to ids as little-endian unsigned 32-bit bytes, remembering pieces.
 
-    Special tokens spelled out in a text are ordinary text. At most ``limit`` pieces are
-    remembered; then the memory starts anew, which changes no result.
+    Special tokens spelled out in a text are ordinary text. After ``limit`` pieces the
+    memory starts anew, which changes no result.
     """
 
     def __init__(self, path: str, pieces: re.Pattern, limit: int = 1_000_000):
-        super().__init__()
+        # Spark already runs a task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces, self.limit = pieces, limit
+        self.pieces, self.limit, self.known = pieces, limit, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        if len(self) > self.limit:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.pieces.findall(text or "")))
+    def encode(self, texts: Sequence[str | None], at_once: int = 1000) -> Iterator[bytes]:
+        """The ids of each text; null is empty."""
+        for at in range(0, len(texts), at_once):
+            cut = [self.pieces.findall(text or "") for text in texts[at : at + at_once]]
+            if len(self.known) > self.limit:
+                self.known.clear()
+            new = list(set().union(*cut).difference(self.known))
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+            for pieces in cut:
+                yield b"".join(map(self.known.__getitem__, pieces))
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
