@@ -12,12 +12,14 @@ other landing process may too. Loading works from the landed responses:
   later runs skip them.
 
 Games are written to a table partitioned by load batch, and a batch is only
-committed by its ledger rows. A rerun after a failure recomputes the same batch
-number and overwrites that partition, so it never duplicates games.
+committed by its ledger rows. Every attempt has a batch id of its own, so what a failed
+run left behind stays unseen and is loaded again by the next.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +82,12 @@ GAME_COLUMNS = [
     "rated", "white_username", "white_rating", "white_result", "black_username", "black_rating",
     "black_result", "accuracy_white", "accuracy_black", "eco", "pgn",
 ]
+GAMES_SCHEMA = (
+    "archive_url string, owner string, game_url string, uuid string, end_time bigint, time_class string,"
+    " time_control string, rules string, rated boolean, white_username string, white_rating bigint,"
+    " white_result string, black_username string, black_rating bigint, black_result string,"
+    " accuracy_white double, accuracy_black double, eco string, pgn string, load_batch bigint"
+)
 LEDGER_SCHEMA = "archive_url string, owner string, status int, games bigint, load_batch bigint"
 # Results that count as a draw.
 DRAW_RESULTS = ("agreed", "repetition", "stalemate", "insufficient", "50move", "timevsinsufficient")
@@ -239,6 +247,11 @@ def explode_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_games(read_table(spark, data_dir, "chess_responses"))
 
 
+def new_batch() -> int:
+    """An id for one attempt to load."""
+    return uuid.uuid4().int >> 65
+
+
 class GamesStore:
     """Folders of one incremental games load: games, ledger and quarantine tables."""
 
@@ -254,14 +267,15 @@ class GamesStore:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def next_batch(self) -> int:
-        return self.ledger_rows().agg(F.coalesce(F.max("load_batch") + 1, F.lit(0))).first()[0]
+    def written_games(self) -> DataFrame:
+        """Games of all attempts, committed or not."""
+        return self.spark.read.schema(GAMES_SCHEMA).parquet(self.games)
 
     def games_rows(self) -> DataFrame:
-        if not table_exists(self.spark, self.games):
-            return self.spark.createDataFrame([], T.StructType([]))
+        if not table_exists(self.spark, self.ledger):
+            return self.spark.createDataFrame([], GAMES_SCHEMA)
         committed = self.ledger_rows().select("load_batch").distinct()
-        return self.spark.read.parquet(self.games).join(bounded_broadcast(committed), "load_batch", "left_semi")
+        return self.written_games().join(committed, "load_batch", "left_semi")
 
 
 def ingest_games(
@@ -270,15 +284,21 @@ def ingest_games(
     store: GamesStore,
     start: str | None = None,
     end: str | None = None,
+    batch: int | None = None,
 ) -> DataFrame:
-    """Load games of archives not yet in the ledger; returns the games added by this run."""
+    """Load games of archives not yet in the ledger; returns the games added by this run.
+
+    ``batch`` identifies this attempt in the stored tables and must never be used again.
+    """
     validate_month(start)
     validate_month(end)
     spark = store.spark
-    batch = store.next_batch()
+    batch = new_batch() if batch is None else batch
     manifest = latest_manifest(archives, start, end)
     todo = manifest.join(store.ledger_rows().select("archive_url"), "archive_url", "left_anti")
-    fetches = latest_responses(responses, "games").select(
+    # Bodies of archives loaded before are dropped before anything is shuffled by URL.
+    wanted = responses.join(todo.select(F.col("archive_url").alias("url")), "url", "left_semi")
+    fetches = latest_responses(wanted, "games").select(
         F.col("url").alias("archive_url"), "http_status", "body"
     )
     fetched = todo.join(fetches, "archive_url", "left").withColumn("_ok", F.coalesce(successful(fetches), F.lit(False)))
@@ -286,10 +306,9 @@ def ingest_games(
 
     ok = fetched.where(F.col("_ok"))
     games = game_rows(ok, ["archive_url", "owner", "load_batch"]).select(*GAME_COLUMNS, "load_batch")
-    overwrite = {"partitionOverwriteMode": "dynamic"}
-    games.write.mode("overwrite").options(**overwrite).partitionBy("load_batch").parquet(store.games)
+    games.write.mode("append").partitionBy("load_batch").parquet(store.games)
     # Bodies are parsed once, by the write; this batch is read back from its partition.
-    written = spark.read.parquet(store.games).where(F.col("load_batch") == batch)
+    written = store.written_games().where(F.col("load_batch") == batch)
 
     failed = fetched.where(~F.col("_ok") & ~F.coalesce(F.col("http_status") == 404, F.lit(False)))
     failed.select(
@@ -301,7 +320,7 @@ def ingest_games(
         .otherwise("invalid json")
         .alias("reason"),
         "load_batch",
-    ).write.mode("overwrite").options(**overwrite).partitionBy("load_batch").parquet(store.quarantine)
+    ).write.mode("append").partitionBy("load_batch").parquet(store.quarantine)
 
     counts = written.groupBy("archive_url").agg(F.count(F.lit(1)).alias("games"))
     loaded = (
@@ -333,6 +352,30 @@ def chess_archive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ledger_rows().drop("load_batch")
 
 
+# Month bounds of successive loads into one store: a month, one more, then everything.
+CONTINUED_BOUNDS = (("2022/11", "2022/11"), ("2022/11", "2022/12"), (None, None))
+
+
+def continue_games_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load in three runs, each going on where those before stopped; one row per archive.
+
+    ``run`` is the run that recorded the archive (null if an earlier call did), ``games``
+    its games in the stored table. The tables are kept in ``folder``; without one they go
+    to a fresh run folder.
+    """
+    store = GamesStore(spark, folder or run_folder(spark, "chess-games"))
+    archives, responses = read_table(spark, data_dir, "chess_archives"), read_table(spark, data_dir, "chess_responses")
+    run = F.lit(None).cast("int")
+    for number, (start, end) in enumerate(CONTINUED_BOUNDS, 1):
+        batch = new_batch()
+        ingest_games(archives, responses, store, start, end, batch)
+        run = F.when(F.col("load_batch") == batch, number).otherwise(run)
+    counts = store.games_rows().groupBy("archive_url").agg(F.count("*").alias("stored"))
+    return store.ledger_rows().join(counts, "archive_url", "left").select(
+        "archive_url", run.alias("run"), "status", F.coalesce("stored", F.lit(0)).cast("bigint").alias("games")
+    )
+
+
 # ---------------------------------------------------------------- profiles and status
 
 

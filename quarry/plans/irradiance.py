@@ -3,7 +3,7 @@ against measured power of the system at the document's location."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.nested import zip_arrays_to_rows
@@ -11,8 +11,8 @@ from quarry.sources import read_table
 
 # Forecast time stamps: local wall time without seconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
-# Grid cell, in degrees, used to find systems near a forecast location.
-CELL_DEGREES = 0.05
+# A forecast belongs to the nearest system at most this far away, in degrees.
+MOST_DEGREES = 0.05
 
 
 def hourly_rows(docs: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def irradiance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell(deg: str):
-    return F.floor(F.col(deg) / CELL_DEGREES).cast("bigint")
+    return F.floor(F.col(deg) / MOST_DEGREES).cast("bigint")
 
 
 def nearest_systems(locations: DataFrame, systems: DataFrame) -> DataFrame:
-    """For each (latitude, longitude), the nearest system within one grid cell.
+    """For each (latitude, longitude), the nearest system within ``MOST_DEGREES``.
 
-    Locations are matched through the 3 x 3 neighbouring cells by an equi-join on the
-    cell, so no pair of far-apart rows is ever compared.
+    Cells are as wide as that distance, so an equi-join on the cell finds every such system
+    in the 3 x 3 cells around a location, and no pair of far-apart rows is ever compared.
     """
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     probes = locations.select(
@@ -71,11 +71,12 @@ def nearest_systems(locations: DataFrame, systems: DataFrame) -> DataFrame:
         "_d2",
         (F.col("latitude") - F.col("_slat")) ** 2 + (F.col("longitude") - F.col("_slon")) ** 2,
     )
-    best = Window.partitionBy("latitude", "longitude").orderBy("_d2", "system_id")
+    nearest = F.min_by(F.struct("system_id", "dc_capacity_kw"), F.struct("_d2", "system_id"))
     return (
-        near.withColumn("_rank", F.row_number().over(best))
-        .where(F.col("_rank") == 1)
-        .select("latitude", "longitude", "system_id", "dc_capacity_kw")
+        near.where(F.col("_d2") <= MOST_DEGREES**2)
+        .groupBy("latitude", "longitude")
+        .agg(nearest.alias("_nearest"))
+        .select("latitude", "longitude", "_nearest.*")
     )
 
 
@@ -91,19 +92,19 @@ def irradiance_power_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``performance_ratio`` is (power / capacity) / (irradiance / 1000 W/m2): the share
     of the rated output that the sunlight would give; NULL without irradiance or
-    capacity. Both time columns are local wall time.
+    capacity. Forecast times and readings are both taken as local wall time. Forecast hours
+    without a system nearby, or without readings, stay with NULLs.
     """
     from quarry.plans.solar import load_power_readings
 
     hourly = hourly_rows(read_table(spark, data_dir, "irradiance_docs"))
     listing = read_table(spark, data_dir, "pv_systems").groupBy("system_id").agg(
-        F.min("latitude").alias("latitude"),
-        F.min("longitude").alias("longitude"),
+        F.min(F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude"))).alias("_place"),
         F.max("dc_capacity_kw").alias("dc_capacity_kw"),
-    )
+    ).select("system_id", "_place.*", "dc_capacity_kw")
     sites = nearest_systems(hourly.select("latitude", "longitude").distinct(), listing)
     power = hourly_power(load_power_readings(spark, data_dir))
-    joined = hourly.join(sites, ["latitude", "longitude"]).join(power, ["system_id", "time"])
+    joined = hourly.join(sites, ["latitude", "longitude"], "left").join(power, ["system_id", "time"], "left")
     ratio = (F.col("power_w") / 1000 / F.col("dc_capacity_kw")) / (F.col("ghi") / 1000)
     return joined.select(
         "system_id",

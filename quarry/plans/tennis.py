@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from quarry.functions import contains_pattern, derive_full_name, normalize_compact_dates, repair_partial_dates
 from quarry.operators.columns import filter_pair, replace_columns, select_by_pattern
-from quarry.operators.aggregates import pivot_counts, seasonal_order, union_distinct, year_spine
+from quarry.operators.aggregates import month_day, pivot_counts, seasonal_order, union_distinct, year_spine
+from quarry.operators.ids import assign_dense_ids
 from quarry.operators.quality import (
     AcceptedValues,
     ColumnType,
@@ -387,6 +388,17 @@ def head_to_head_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return h2h_matches(rows)
 
 
+def head_to_head_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair's matches numbered by calendar day, whatever the year."""
+    rows, _, _ = head_to_head(spark, data_dir)
+    dated = rows.withColumn("month_day", month_day("tourney_date"))
+    order = ["month_day", "tourney_date", "tourney_name", "round_order", "winner_name", "score"]
+    numbered = assign_dense_ids(dated, order, start=1, id_col="position")
+    return numbered.select(
+        F.col("position").cast("int"), "month_day", "tourney_date", "tourney_name", "round", "round_order", "winner_name", "score"
+    ).orderBy("position")
+
+
 def head_to_head_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, a, b = head_to_head(spark, data_dir)
     return h2h_wins(rows, a, b)
@@ -574,6 +586,11 @@ SELECT test, target, CAST(failures AS BIGINT) AS failures, failures = 0 AS passe
 HEAD_TO_HEAD_MATCHES_SQL = _sql("""
 SELECT tourney_date, tourney_name, surface, round, round_order, level, level_rank, winner_name, score FROM h2h
 """)
+HEAD_TO_HEAD_TIMELINE_SQL = _sql("""
+SELECT CAST(row_number() OVER (ORDER BY month_day, tourney_date, tourney_name, round_order, winner_name, score) AS INTEGER) AS position,
+       month_day, tourney_date, tourney_name, round, round_order, winner_name, score
+FROM (SELECT *, strftime(tourney_date, '%m-%d') AS month_day FROM h2h)
+""")
 HEAD_TO_HEAD_WINS_SQL = _sql("""
 SELECT (SELECT a FROM pair) AS player, count(*) FILTER (WHERE winner_name = (SELECT a FROM pair)) AS wins FROM h2h
 UNION ALL

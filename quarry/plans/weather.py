@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import clean_numeric_text, half_up_div, is_decimal_text
 from quarry.operators.changes import conform
-from quarry.sinks import create_if_absent, read_back, replace_table
+from quarry.sinks import read_back, replace_table
 from quarry.sources import read_table
 from quarry.workspace import run_folder
 
@@ -44,16 +44,13 @@ def clean_station_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_reload(measurements: DataFrame, path: str) -> DataFrame:
-    """Create the weather table if absent, then replace its rows with the measurements
-    conformed to the declared types (a value that does not fit fails the load).
+    """Replace the rows of the weather table, created if absent, with the measurements
+    conformed to the declared types.
 
-    The replace is one write job: its files appear at job commit, together with the
-    ``_SUCCESS`` marker, so readers see the old rows gone and either no new files (a
-    failed load) or all of them, never a partial load marked complete. Output files
-    hold at most ``BULK_FILE_ROWS`` rows each.
+    A value that does not fit fails the load, and the earlier rows stay. Output files hold
+    at most ``BULK_FILE_ROWS`` rows each.
     """
     spark = measurements.sparkSession
-    create_if_absent(spark.createDataFrame([], WEATHER_SCHEMA), path)
     rows = conform(measurements.select("id", "measurement"), WEATHER_SCHEMA)
     replace_table(rows, path, max_records_per_file=BULK_FILE_ROWS)
     return read_back(spark, path, WEATHER_SCHEMA)

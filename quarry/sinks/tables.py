@@ -7,6 +7,7 @@ would delete the input before it is read; every overwrite refuses such a target.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -73,7 +74,8 @@ def create_if_absent(df: DataFrame, path: str) -> bool:
     spark = df.sparkSession
     if table_exists(spark, path):
         return False
-    df.write.mode("ignore").parquet(path)
+    # A folder without a table is what a failed write leaves; "ignore" would stop at it.
+    df.write.mode("append").parquet(path)
     return True
 
 
@@ -84,8 +86,22 @@ def create_table(df: DataFrame, path: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str, max_records_per_file: int | None = None) -> str:
-    """Full refresh: the table holds exactly the rows of ``df`` afterwards."""
-    return write_parquet(df, path, mode="overwrite", max_records_per_file=max_records_per_file)
+    """Full refresh: the table holds exactly the rows of ``df`` afterwards.
+
+    Over an existing table the rows are first written beside it, so a query that fails
+    leaves the old rows readable. Should the final copy be cut off, the complete new rows
+    are still in ``<path>.new-<id>``.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, path):
+        return write_parquet(df, path, max_records_per_file=max_records_per_file)
+    _refuse_self_overwrite(df, path)
+    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    write_parquet(df, beside)
+    write_parquet(spark.read.schema(df.schema).parquet(beside), path, max_records_per_file=max_records_per_file)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(beside)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return path
 
 
 def append_rows(df: DataFrame, path: str, max_records_per_file: int | None = None) -> str:

@@ -15,7 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint directory, setting a fresh local one only if unset."""
+    """The session's checkpoint directory; a local session without one gets a fresh local folder.
+
+    On a cluster a local folder would scatter tables over the machines, so there a missing
+    setting is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="quarry-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

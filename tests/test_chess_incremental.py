@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import chess
 
@@ -71,7 +72,40 @@ def test_rerun_after_failed_ledger_write_adds_no_duplicates(spark, inputs, tmp_d
     assert store.games_rows().count() == 0
     chess.ingest_games(archives, responses, store)
     assert store.games_rows().count() == 5
-    assert spark.read.parquet(store.games).count() == 5
+
+
+def test_failed_run_then_narrower_then_full_run(spark, inputs, tmp_dir, monkeypatch):
+    archives, responses = inputs
+    missing = responses.where(~F.col("url").endswith("2022/01")).unionByName(
+        spark.createDataFrame([(BASE + "2022/01", "games", "amy", dt.datetime(2024, 2, 1), 404, None)], RESPONSES)
+    )
+    store = chess.GamesStore(spark, tmp_dir)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("simulated failure after the games were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(chess, "append_rows", fail)
+        with pytest.raises(RuntimeError):
+            chess.ingest_games(archives, missing, store)
+    assert chess.ingest_games(archives, missing, store, "2022/01", "2022/01").count() == 0
+    assert chess.ingest_games(archives, missing, store).count() == 3
+    assert store.games_rows().count() == 3
+
+
+def test_first_run_without_games(spark, inputs, tmp_dir):
+    archives, responses = inputs
+    store = chess.GamesStore(spark, tmp_dir)
+    assert chess.ingest_games(archives, responses, store, "2030/01", "2030/01").count() == 0
+    assert store.games_rows().count() == 0
+    assert chess.ingest_games(archives, responses, store).count() == 5
+
+
+def test_loads_continue_in_a_kept_folder(spark, sf001, tmp_dir):
+    first = {(r.archive_url, r.status, r.games) for r in chess.continue_games_load(spark, sf001, tmp_dir).collect()}
+    assert first == {(r.archive_url, r.status, r.games) for r in chess.chess_archive_ledger(spark, sf001).collect()}
+    again = chess.continue_games_load(spark, sf001, tmp_dir).collect()
+    assert {(r.archive_url, r.status, r.games) for r in again} == first and {r.run for r in again} == {None}
 
 
 def test_bad_bounds_fail_before_any_work(spark, inputs, tmp_dir):

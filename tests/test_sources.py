@@ -117,3 +117,21 @@ def test_parallel_fetch_from_landed_documents(spark, tmp_dir):
     manifest = spark.createDataFrame([("https://example.test/1",), ("https://example.test/2",), ("https://example.test/1",)], "url string")
     rows = {r.url: (r.http_status, r.body) for r in fetch_documents(manifest, "url", FolderFetcher(tmp_dir), 2).collect()}
     assert rows == {"https://example.test/1": (200, '{"a": 1}'), "https://example.test/2": (404, None)}
+
+
+def test_failed_reload_keeps_the_old_rows(spark, tmp_dir):
+    from quarry.plans.weather import bulk_reload
+
+    rows = lambda *values: spark.createDataFrame([("x", v) for v in values], "id string, measurement double")
+    path = f"{tmp_dir}/weather"
+    assert bulk_reload(rows(1.5, 2.5), path).count() == 2
+    with pytest.raises(Exception):
+        bulk_reload(rows(3.5, 12345.6), path).count()
+    assert spark.read.parquet(path).count() == 2
+    assert [float(r.measurement) for r in bulk_reload(rows(4.5), path).collect()] == [4.5]
+
+
+def test_create_over_the_folder_of_a_failed_write(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/t/_temporary")
+    assert create_if_absent(spark.range(3), f"{tmp_dir}/t") is True
+    assert spark.read.parquet(f"{tmp_dir}/t").count() == 3
