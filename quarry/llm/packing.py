@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import documents
-from quarry.llm.tokenizing import BYTE_PIECES, PieceEncoder, vocabulary
+from quarry.llm.tokenizing import BYTE_PIECES, vocabulary, worker_encoder
 
 END = (1).to_bytes(4, "little")
 # The document id travels as text, so that a null never turns its neighbours into floats.
@@ -120,7 +120,7 @@ def pack_documents(
         raise ValueError("capacity must be a power of two")
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[list[Piece]]:
-        encoder, held, waiting = PieceEncoder(tokenizer, BYTE_PIECES), [], 0
+        encoder, held, waiting = worker_encoder(tokenizer, BYTE_PIECES), [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
                 ids += END

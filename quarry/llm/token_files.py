@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import documents
-from quarry.llm.tokenizing import WORD_PIECES, PieceEncoder, vocabulary
+from quarry.llm.tokenizing import WORD_PIECES, vocabulary, worker_encoder
 from quarry.workspace import run_folder
 
 END = (1).to_bytes(4, "little")
@@ -125,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens:
     """
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, first = PieceEncoder(tokenizer, WORD_PIECES), TaskContext.get().partitionId(), 0
+        encoder, part, first = worker_encoder(tokenizer, WORD_PIECES), TaskContext.get().partitionId(), 0
         keys, lengths, held, size = [], [], [], 0
 
         def close() -> pd.DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator, Sequence
+from types import ModuleType
 
 from tokenizers import Tokenizer
 
@@ -59,6 +61,19 @@ class PieceEncoder:
                 yield b"".join(map(self.known.__getitem__, pieces))
 
 
+def worker_encoder(path: str, pieces: re.Pattern) -> PieceEncoder:
+    """The encoder of this Python worker, which Spark reuses for many tasks.
+
+    The package travels with each task and is built anew there, so what should outlast a
+    task is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("_worker_encoders", ModuleType("_worker_encoders")).__dict__
+    key = path + pieces.pattern
+    if key not in kept:
+        kept[key] = PieceEncoder(path, pieces)
+    return kept[key]
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
