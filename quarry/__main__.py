@@ -1,10 +1,11 @@
 """Run one job and write its result as Parquet.
 
-    python -m quarry JOB DATA_DIR OUTPUT [--mode overwrite|errorifexists]
+    python -m quarry JOB DATA_DIR OUTPUT [--mode overwrite|errorifexists] [--tables FOLDER]
     python -m quarry --list
 
 DATA_DIR holds the raw tables as ``<name>.parquet``. The session comes from the
-environment (spark-defaults, ``PYSPARK_SUBMIT_ARGS`` or a running context).
+environment (spark-defaults, ``PYSPARK_SUBMIT_ARGS`` or a running context). With
+``--tables``, a job keeps its tables in that folder and continues from what is there.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--mode", default="errorifexists", choices=["overwrite", "errorifexists"])
+    parser.add_argument("--tables", help="folder in which the job keeps its tables from run to run")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -50,8 +52,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.data_dir and args.output) or args.job not in jobs:
         parser.error(f"give JOB DATA_DIR OUTPUT; JOB is one of: {', '.join(sorted(jobs))}")
+    kept = {}
+    if args.tables:
+        if "folder" not in inspect.signature(jobs[args.job]).parameters:
+            parser.error(f"{args.job} keeps no tables between runs")
+        kept["folder"] = args.tables
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **kept)
     result.write.mode(args.mode).parquet(args.output)
     return 0
 

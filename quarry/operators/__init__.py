@@ -18,12 +18,10 @@ from quarry.operators.columns import (
     select_by_pattern,
 )
 from quarry.operators.ids import assign_dense_ids, next_key
-from quarry.operators.joins import align_series, bounded_broadcast, join_asof, join_validity, unseen_keys
+from quarry.operators.joins import align_series, join_asof, join_validity, unseen_keys
 from quarry.operators.nested import (
-    child_table,
     explode_records,
     flatten_records,
-    flatten_struct,
     zip_arrays_to_rows,
 )
 from quarry.operators.quality import quality_report, same_rows
@@ -33,9 +31,7 @@ __all__ = [
     "add_column",
     "align_series",
     "assign_dense_ids",
-    "bounded_broadcast",
     "bucket_sums",
-    "child_table",
     "conform",
     "delete_where",
     "exclude_columns",
@@ -43,7 +39,6 @@ __all__ = [
     "filter_pair",
     "first_come_accept",
     "flatten_records",
-    "flatten_struct",
     "insert_ignore",
     "join_asof",
     "join_validity",

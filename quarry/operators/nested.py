@@ -32,42 +32,38 @@ def zip_arrays_to_rows(df: DataFrame, arrays: dict[str, Column], keep: list[str]
     )
 
 
-def flatten_struct(df: DataFrame, col: str, prefix: str | None = None) -> DataFrame:
-    """Replace a struct column by its fields as prefixed top-level columns (recursively)."""
-    prefix = col if prefix is None else prefix
-    out = []
-    for f in df.schema.fields:
-        if f.name != col:
-            out.append(F.col(f"`{f.name}`"))
-            continue
-        for sub in f.dataType.fields:
-            out.append(F.col(f"`{col}`").getField(sub.name).alias(f"{prefix}__{sub.name}"))
-    flat = df.select(*out)
-    nested = [f.name for f in flat.schema.fields if isinstance(f.dataType, T.StructType)]
-    for name in nested:
-        flat = flatten_struct(flat, name)
-    return flat
+def flatten_records(df: DataFrame, key: str) -> dict[str, DataFrame]:
+    """Nested records as relational tables, at any depth.
 
+    Fields of inner objects become columns ``outer__inner``. Every array becomes a table of
+    its own, named as its column would be (below the table it came from), with one row per
+    element: the parent's key columns, the element's 0-based position, and its fields, or
+    ``value`` where elements are no objects. The records themselves are table ``main``.
+    """
+    tables: dict[str, DataFrame] = {}
 
-def child_table(df: DataFrame, parent_key: str, array_col: str) -> DataFrame:
-    """A nested array as its own table: parent key, 0-based position and the element
-    (struct elements become columns)."""
-    rows = df.select(parent_key, F.posexplode(array_col).alias("position", "_value"))
-    element = df.schema[array_col].dataType.elementType
-    if isinstance(element, T.StructType):
-        return rows.select(parent_key, F.col("position").cast("int"), "_value.*")
-    return rows.select(parent_key, F.col("position").cast("int"), F.col("_value").alias(array_col))
+    def add(name: str, rows: DataFrame, keys: list[str]) -> None:
+        columns, arrays = [], []
 
+        def visit(column: Column, path: str, dtype: T.DataType) -> None:
+            if isinstance(dtype, T.StructType):
+                for f in dtype.fields:
+                    visit(column.getField(f.name), f"{path}__{f.name}", f.dataType)
+            elif isinstance(dtype, T.ArrayType):
+                arrays.append((column, path, dtype.elementType))
+            else:
+                columns.append(column.alias(path))
 
-def flatten_records(df: DataFrame, key: str) -> dict[str, DataFrame]:
-    """Nested records as relational tables: objects become prefixed columns of the main
-    table; every array column becomes a child table keyed by ``key`` and position."""
-    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
-    main = df.drop(*arrays)
-    for f in main.schema.fields:
-        if isinstance(f.dataType, T.StructType):
-            main = flatten_struct(main, f.name)
-    tables = {"main": main}
-    for name in arrays:
-        tables[name] = child_table(df, key, name)
+        for f in rows.schema.fields:
+            if f.name not in keys:
+                visit(F.col("`" + f.name.replace("`", "``") + "`"), f.name, f.dataType)
+        tables[name or "main"] = rows.select(*keys, *columns)
+        for column, path, element in arrays:
+            position = f"_position{len(keys)}"
+            child = rows.select(*keys, F.posexplode(column).alias(position, "value"))
+            if isinstance(element, T.StructType):
+                child = child.select(*keys, position, "value.*")
+            add(f"{name}__{path}" if name else path, child, [*keys, position])
+
+    add("", df, [key])
     return tables

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import validate_month
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.nested import explode_records, is_json_object
-from quarry.sinks import append_rows, read_back, replace_table, table_exists
+from quarry.sinks import append_rows, create_table, read_back, replace_table, table_exists
 from quarry.sources import read_table
 from quarry.workspace import run_concurrently, run_folder
 
@@ -172,12 +171,13 @@ def fetch_manifest(archives: DataFrame, profile_url: str, status_url: str, archi
     return per_player.unionByName(listed)
 
 
-def fetch_responses(manifest: DataFrame, fetcher, partitions: int | None = None) -> DataFrame:
-    """Fetch the manifest in parallel and return landed-response rows."""
+def fetch_responses(manifest: DataFrame, fetcher, path: str, partitions: int | None = None) -> DataFrame:
+    """Fetch the manifest in parallel, once, into a new table at ``path``; return its rows."""
     from quarry.sources.fetch import fetch_documents
 
     fetched = fetch_documents(manifest, "url", fetcher, partitions)
-    return manifest.join(fetched, "url").select(
+    create_table(fetched, path)
+    return manifest.join(read_back(manifest.sparkSession, path), "url").select(
         "url", "endpoint", "username", "fetched_at", "http_status", "body"
     )
 
@@ -338,9 +338,12 @@ def ingest_games(
     return written.select(*GAME_COLUMNS)
 
 
-def ingest_chess_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incremental run from an empty ledger, no month bounds: the games added."""
-    store = GamesStore(spark, run_folder(spark, "chess-games"))
+def ingest_chess_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One incremental run without month bounds: the games added.
+
+    The run continues from the tables in ``folder``; without one it starts from nothing.
+    """
+    store = GamesStore(spark, folder or run_folder(spark, "chess-games"))
     return ingest_games(
         read_table(spark, data_dir, "chess_archives"), read_table(spark, data_dir, "chess_responses"), store
     )
@@ -376,6 +379,38 @@ def continue_games_load(spark: SparkSession, data_dir: str, folder: str | None =
     )
 
 
+def game_moves(games: DataFrame) -> DataFrame:
+    """One row per half-move of every game: ``game_url``, ``ply`` from 1 and ``move`` as written.
+
+    Tag lines, comments in braces, variations in parentheses, ``$`` notes, move numbers and
+    results are left out. Of a game stored with several texts the smallest counts.
+    """
+    texts = games.where(F.col("game_url").isNotNull()).groupBy("game_url").agg(F.min("pgn").alias("pgn"))
+    body = F.regexp_replace("pgn", r"^(\s*\[[^\n]*(\n|$))+", "")
+    plain = F.regexp_replace(F.regexp_replace(body, r"\{[^}]*\}", " "), r"([()])", " $1 ")
+    words = F.filter(F.split(plain, r"\s+"), lambda w: w != "")
+
+    def outside(done: Column, word: Column) -> Column:
+        depth = done["depth"] + F.when(word == "(", 1).when((word == ")") & (done["depth"] > 0), -1).otherwise(0)
+        main = (depth == 0) & (word != ")")
+        return F.struct(depth.alias("depth"), F.when(main, F.array_append(done["words"], word)).otherwise(done["words"]).alias("words"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("words"))
+    main_line = F.when(F.contains(plain, F.lit("(")), F.aggregate(words, start, outside, lambda done: done["words"])).otherwise(words)
+    moves = F.filter(
+        F.transform(main_line, lambda w: F.regexp_replace(w, r"^[0-9]+\.+", "")),
+        lambda w: (w != "") & ~w.startswith("$") & ~w.isin("1-0", "0-1", "1/2-1/2", "*"),
+    )
+    return texts.select("game_url", F.posexplode(moves).alias("place", "move")).select(
+        "game_url", (F.col("place") + 1).alias("ply"), "move"
+    )
+
+
+def chess_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-moves of all games of a load, the base of opening and move statistics."""
+    return game_moves(ingest_chess_games(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profiles and status
 
 
@@ -435,7 +470,7 @@ def ingest_activity(
     validate_month(start)
     validate_month(end)
     spark = archives.sparkSession
-    players = bounded_broadcast(archives.select(F.lower("username").alias("username")).distinct())
+    players = archives.select(F.lower("username").alias("username")).distinct()
     mine = responses.join(players, F.lower(responses["username"]) == players["username"], "left_semi")
     before = spark.read.parquet(f"{folder}/status").count() if table_exists(spark, f"{folder}/status") else 0
     # The three resources are independent, so their (mostly small) jobs run side by side.

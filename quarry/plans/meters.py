@@ -3,10 +3,11 @@ each channel's energy per day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources import read_table
+from quarry.functions import half_up_div
+from quarry.sources import read_table, scan_csv
 
 # Meter channels, in output column order.
 CHANNELS = ("consumption", "production", "import", "export")
@@ -48,6 +49,32 @@ def meter_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balance(meter_alignment(spark, data_dir))
 
 
+def read_channel_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples from one set of CSV files per channel; a channel's files may hold a header only."""
+    samples = None
+    for channel in CHANNELS:
+        rows = scan_csv(spark, f"{folder}/{channel}").select(
+            F.col("meter_id").cast("bigint"), F.lit(channel).alias("channel"), F.col("ts").cast("timestamp_ntz"),
+            F.col("reading").cast("int"),
+        )
+        samples = rows if samples is None else samples.unionByName(rows)
+    return samples
+
+
+def load_profile(aligned: DataFrame) -> DataFrame:
+    """Mean watts per meter, hour of the day and channel, rounded half away from zero."""
+    sums = aligned.groupBy("meter_id", F.hour("ts").alias("hour")).agg(
+        F.count("*").alias("slots"),
+        *[F.sum(c).alias(f"{c}_sum") for c in CHANNELS], *[F.count(c).alias(f"{c}_n") for c in CHANNELS],
+    )
+
+    def mean(c: str) -> Column:
+        tenths = half_up_div(f"abs({c}_sum) * 10", f"{c}_n") * F.signum(f"{c}_sum").cast("bigint")
+        return F.when(F.col(f"{c}_n") > 0, (tenths.cast("decimal(20,0)") / 10).cast("decimal(12,1)")).alias(c)
+
+    return sums.select("meter_id", "hour", "slots", *map(mean, CHANNELS))
+
+
 METER_ALIGNMENT_SQL = """
 SELECT meter_id, ts,
        max(reading) FILTER (WHERE channel = 'consumption') AS consumption,

@@ -23,7 +23,6 @@ from quarry.functions import clamp_non_negative, half_up_div, milli_units, quart
 from quarry.operators.changes import delete_where
 from quarry.operators.columns import on_grid
 from quarry.operators.ids import assign_dense_ids
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.quality import (
     ForeignKey,
     NotNull,
@@ -101,10 +100,10 @@ def load_solar_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 def _known(raw: DataFrame, systems: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into those of known systems and those quarantined.
 
-    The systems dimension grows with the number of sites, not with readings; it is
-    broadcast only after its size is checked, so the split needs no shuffle of raw rows.
+    The systems dimension grows with the number of sites, not with readings, so Spark
+    broadcasts it as long as it is small and the raw rows stay where they are.
     """
-    ids = bounded_broadcast(systems.select(F.col("id").alias("site_id")).distinct())
+    ids = systems.select(F.col("id").alias("site_id"))
     known = raw.join(ids, "site_id", "left_semi")
     unknown = raw.join(ids, "site_id", "left_anti").withColumn(
         "reason", F.lit("unknown system")
@@ -180,9 +179,9 @@ def daily_energy(readings: DataFrame) -> DataFrame:
     )
 
 
-def load_power_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, resample, check and write the readings table; return it."""
-    run = run_folder(spark, "solar-readings")
+def load_power_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Clean, resample, check and write the readings table (in ``folder``, if given); return it."""
+    run = folder or run_folder(spark, "solar-readings")
     systems, _ = build_systems(read_table(spark, data_dir, "pv_systems"))
     readings, unknown = build_readings(read_raw_power(spark, data_dir), systems)
     replace_table(unknown, f"{run}/readings_quarantine")

@@ -26,7 +26,7 @@ from quarry.operators.quality import (
     quality_report,
 )
 from quarry.sinks import create_if_absent, read_back, replace_table, write_parquet
-from quarry.sources import lookup_table, read_table, scan_csv_range
+from quarry.sources import lookup_table, read_table, scan_csv_range, scan_csv_typed
 from quarry.workspace import run_folder
 
 # Round codes and their order, earliest round first.
@@ -91,6 +91,25 @@ def load_match_files(spark: SparkSession, template: str, start: int, stop: int,
     return read_back(spark, path)
 
 
+# Text columns of the list of finals, read as text whatever their values look like.
+FINALS_TEXT = ("tourney_name", "surface", "winner_name", "loser_name", "score", "round")
+
+
+def season_finals(spark: SparkSession, files: str) -> DataFrame:
+    """Every distinct final in the season files below ``files``, with its winner.
+
+    The files have a header and quoted text, which may hold line breaks; their column types
+    follow from the values, but text stays as written.
+    """
+    types = TEXT_COLUMNS | {c: T.StringType() for c in FINALS_TEXT}
+    raw = scan_csv_typed(spark, files, types, multiLine=True, lineSep="\n", escape='"')
+    finals = typed_matches(raw.where(F.col("round") == "F"))
+    return finals.select(
+        F.year("tourney_date").alias("season"), "tourney_id", "tourney_date", "tourney_name", "surface",
+        "winner_name", "winner_seed", "loser_name", "loser_seed", "score",
+    ).distinct()
+
+
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed matches table, created if absent (an existing table stays untouched)."""
     path = f"{run_folder(spark, 'tennis')}/matches"

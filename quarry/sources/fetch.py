@@ -9,9 +9,8 @@ may rerun a task and every action would fetch again.
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import hashlib
-import os
+import re
 import sys
 import time
 import urllib.error
@@ -73,30 +72,38 @@ def url_key(url: str) -> str:
 
 
 class FolderFetcher:
-    """Serve documents landed as text under ``<root>/key=<sha256 of url>/``; 404 if absent."""
+    """Serve documents landed as text under ``<root>/key=<sha256 of url>/``; 404 if absent.
+
+    A folder ``status=<code>`` below the key gives another status than 200. The root may lie
+    on any store that Arrow reads by its URI.
+    """
 
     def __init__(self, root: str):
-        for scheme in ("file://", "file:"):
-            if root.startswith(scheme):
-                root = root[len(scheme):]
-                break
         self.root = root.rstrip("/")
 
     def __call__(self, url: str) -> tuple[int, str | None]:
-        files = sorted(glob.glob(os.path.join(self.root, f"key={url_key(url)}", "*.txt")))
+        from pyarrow import fs
+
+        root = "file://" + self.root[5:] if self.root.startswith("file:/") and not self.root.startswith("file://") else self.root
+        store, folder = fs.FileSystem.from_uri(root)
+        landed = store.get_file_info(fs.FileSelector(f"{folder}/key={url_key(url)}", allow_not_found=True, recursive=True))
+        files = sorted(f.path for f in landed if f.path.endswith(".txt"))
         if not files:
             return 404, None
-        with open(files[0], encoding="utf-8") as fh:
-            return 200, fh.read().rstrip("\n")
+        parts = []
+        for path in files:
+            with store.open_input_stream(path) as stream:
+                parts.append(stream.read().decode())
+        status = re.search(r"/status=(\d+)/", files[0])
+        return int(status[1]) if status else 200, "".join(parts).removesuffix("\n") or None
 
 
 def fetch_documents(manifest: DataFrame, url_col: str, fetcher: Fetcher, partitions: int | None = None) -> DataFrame:
-    """Fetch ``url_col`` of every manifest row once; concurrency follows the partition count."""
+    """Fetch ``url_col`` of every manifest row once; ``partitions`` fetch side by side, by default one per core."""
     # The fetch code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     keys = manifest.select(F.col(url_col).alias("url")).distinct()
-    if partitions:
-        keys = keys.repartition(partitions)
+    keys = keys.repartition(partitions or manifest.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

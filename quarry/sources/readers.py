@@ -120,9 +120,13 @@ def scan_json(
     path: str | Sequence[str],
     schema: T.StructType | str | None = None,
     multi_line: bool = True,
+    **options,
 ) -> DataFrame:
-    """Read JSON documents, one row per document (``multi_line``) or per line."""
-    reader = spark.read.option("multiLine", multi_line)
+    """Read JSON documents: one per file (``multi_line``) or per line.
+
+    With ``lineSep`` set to a blank line, a file holds many documents over several lines each.
+    """
+    reader = spark.read.option("multiLine", multi_line).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

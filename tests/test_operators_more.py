@@ -10,7 +10,7 @@ from quarry.operators.columns import exclude_columns, project, replace_columns,
 from quarry.operators.joins import align_series
 from quarry.operators.nested import flatten_records, zip_arrays_to_rows
 from quarry.plans import meters
-from quarry.sources import read_table
+from quarry.sources import read_table, scan_json
 from tests.oracle import rows_of_spark
 
 
@@ -51,6 +51,20 @@ def test_flatten_records_splits_objects_and_arrays(spark):
     assert sorted(map(tuple, tables["games"].collect())) == [(1, 0, 1), (1, 1, 2)]
 
 
+def test_flatten_records_reaches_every_depth(spark, tmp_dir):
+    text = '{"id": 1, "a": {"b": {"c": 5}, "list": [{"x": {"y": 1}, "inner": [7, null]}, null]}, "grid": [[1, 2], []]}'
+    spark.createDataFrame([(text,)], "value string").write.mode("append").text(tmp_dir)
+    docs = scan_json(spark, tmp_dir)
+    tables = {name: [tuple(r) for r in table.collect()] for name, table in flatten_records(docs, "id").items()}
+    assert tables == {
+        "main": [(1, 5)],
+        "a__list": [(1, 0, 1), (1, 1, None)],
+        "a__list__inner": [(1, 0, 0, 7), (1, 0, 1, None)],
+        "grid": [(1, 0), (1, 1)],
+        "grid__value": [(1, 0, 0, 1), (1, 0, 1, 2)],
+    }
+
+
 def test_zip_arrays_pads_the_shorter_array(spark):
     df = spark.createDataFrame([(1, ["t0", "t1", "t2"], [1.0, None])], "k int, t array<string>, v array<double>")
     rows = zip_arrays_to_rows(df, {"t": F.col("t"), "v": F.col("v")}, ["k"]).collect()
@@ -99,29 +113,31 @@ def test_same_rows_counts_repeats_and_nulls(spark):
     assert not same_rows(a, a.where("k = 1"))
 
 
-def test_foreign_key_check_without_broadcast_gives_same_counts(spark, monkeypatch):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_foreign_key_check_counts_the_same_however_it_joins(spark, threshold):
     from quarry.operators import quality
 
     child = spark.createDataFrame([(1,), (2,), (2,), (None,), (9,)], "k bigint")
-    parent = spark.createDataFrame([(1,), (2,)], "id bigint")
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
     checks = [quality.ForeignKey(("k",), parent, ("id",), target="k"), quality.NotNull("k")]
-    folded = [(r.test, r.failures) for r in quality.quality_report(child, checks).collect()]
-    monkeypatch.setattr(quality, "fits_broadcast", lambda df, max_rows=0: False)
-    monkeypatch.setattr(quality, "bounded_broadcast", lambda df, max_rows=0: df)
-    separate = [(r.test, r.failures) for r in quality.quality_report(child, checks).collect()]
-    assert folded == separate == [("foreign_key", 1), ("not_null", 1)]
-
-
-def test_bounded_broadcast_only_hints_small_sides(spark):
-    import io
-    from contextlib import redirect_stdout
-
-    from quarry.operators.joins import bounded_broadcast
-
-    big = spark.range(100).withColumnRenamed("id", "k")
-    fact = spark.range(1000).withColumnRenamed("id", "k")
-    for side, hinted in ((bounded_broadcast(big, max_rows=10), False), (bounded_broadcast(big, max_rows=1000), True)):
-        out = io.StringIO()
-        with redirect_stdout(out):
-            fact.join(side, "k").explain(True)
-        assert ("ResolvedHint (strategy=broadcast)" in out.getvalue()) == hinted
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        found = [(r.test, r.failures) for r in quality.quality_report(child, checks).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == [("foreign_key", 1), ("not_null", 1)]
+
+
+def test_joins_by_key_keep_to_their_own_rows(spark):
+    from quarry.operators.joins import join_asof, join_validity
+
+    facts = spark.sql("""SELECT * FROM VALUES ('a', TIMESTAMP_NTZ'2020-01-05 12:00:00'), ('b', TIMESTAMP_NTZ'2020-01-05 00:00:00'),
+        ('b', TIMESTAMP_NTZ'2020-01-01 00:00:00'), ('c', TIMESTAMP_NTZ'2020-01-09 00:00:00') AS t(k, at)""")
+    prices = spark.sql("""SELECT * FROM VALUES ('a', DATE'2020-01-01', DATE'2020-01-03', 1), ('a', DATE'2020-01-04', NULL, 2),
+        ('b', DATE'2020-01-02', DATE'2020-01-05', 3) AS t(k, start, stop, price)""")
+    asof = join_asof(facts, "at", prices, "start", ["price"], "left", by=["k"])
+    assert sorted((r.k, r["at"].day, r.price or 0) for r in asof.collect()) == [("a", 5, 2), ("b", 1, 0), ("b", 5, 3), ("c", 9, 0)]
+    valid = join_validity(facts, "at", prices, "start", "stop", ["price"], by=["k"])
+    assert [(r.k, r.price) for r in valid.collect()] == [("a", 2)]
+
