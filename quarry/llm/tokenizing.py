@@ -34,6 +34,17 @@ BYTE_PIECES = re.compile(
 )
 
 
+class KnownPieces(dict):
+    """Ids by piece. Pieces asked for in vain gather in ``missed``, once per request."""
+
+    def __init__(self):
+        self.missed = []
+
+    def __missing__(self, piece: str) -> bytes:
+        self.missed.append(piece)
+        return b""
+
+
 class PieceEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit bytes, remembering pieces.
 
@@ -46,19 +57,26 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces, self.limit, self.known = pieces, limit, {}
+        self.pieces, self.limit, self.known = pieces, limit, KnownPieces()
 
     def encode(self, texts: Sequence[str | None], at_once: int = 1000) -> Iterator[bytes]:
         """The ids of each text; null is empty."""
+        known = self.known
         for at in range(0, len(texts), at_once):
-            cut = [self.pieces.findall(text or "") for text in texts[at : at + at_once]]
-            if len(self.known) > self.limit:
-                self.known.clear()
-            new = list(set().union(*cut).difference(self.known))
+            if len(known) > self.limit:
+                known.clear()
+            known.missed, encoded, again = [], [], []
+            for text in texts[at : at + at_once]:
+                pieces, before = self.pieces.findall(text or ""), len(known.missed)
+                encoded.append(b"".join(map(known.__getitem__, pieces)))
+                if len(known.missed) > before:
+                    again.append((len(encoded) - 1, pieces))
+            new = list(set(known.missed))
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = struct.pack(f"<{len(found)}I", *found.ids)
-            for pieces in cut:
-                yield b"".join(map(self.known.__getitem__, pieces))
+                known[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+            for place, pieces in again:
+                encoded[place] = b"".join(map(known.__getitem__, pieces))
+            yield from encoded
 
 
 def worker_encoder(path: str, pieces: re.Pattern) -> PieceEncoder:
