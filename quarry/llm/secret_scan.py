@@ -4,15 +4,19 @@ A candidate is a long run of key characters that mixes letters and digits. Its e
 (hex, base32 or base64) gives the alphabet that a random key would use evenly, and a
 battery of tests asks whether it does: chi-squared on the symbol counts, the number of
 runs in the upper and lower half of the alphabet, and the correlation of neighbours.
-Candidates that pass are compared with readable text, which repeats its letters far more
-often. Short strings tell the two apart less surely, so the accepted share of false finds
-is controlled among strings of similar length (Benjamini and Hochberg's procedure).
+Candidates that pass are compared with readable names and paths: these favour common
+letters and keep to one kind of character (capitals, small letters, digits, separators)
+for longer than a key of any encoding does. Short strings tell the two apart less surely,
+so the accepted share of false finds is controlled among strings of similar length
+(Benjamini and Hochberg's procedure).
 
 Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +34,10 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-# How often two, and three, letters picked from readable text are the same.
-TEXT_PAIRS, TEXT_TRIPLES = 0.066, 0.0055
+# Shares of the letters a to z in readable text, in percent.
+LETTERS = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.3, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.3, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.4, 2.0, 0.3]
+# How often a capital, small letter, digit or separator is followed by each of these in names and paths.
+FOLLOWING = [(0.55, 0.35, 0.05, 0.05), (0.04, 0.80, 0.04, 0.12), (0.03, 0.10, 0.67, 0.20), (0.10, 0.70, 0.18, 0.02)]
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -59,8 +65,35 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def text_steps() -> Column:
+    """Logarithms of the probability of each base64 symbol in readable text, after each of the four kinds."""
+    letters = [x / sum(LETTERS) for x in LETTERS]
+    kinds = [letters, letters, [0.1] * 10, [0.5] * 2]
+    return F.array(*[F.lit(log(share * p)) for row in FOLLOWING for share, kind in zip(row, kinds) for p in kind])
+
+
+def text_bound(plain: Column, symbols: Column) -> Column:
+    """Logarithm of a bound on how probably readable text looks as much like a key of ``symbols`` symbols.
+
+    By Markov's inequality, text reaches a given ratio of the probability as a key to that
+    as text at most once in so many cases. A key is as likely of each of four encodings
+    (hex of both cases, base32, base64).
+    """
+    codes = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(ALPHABETS["base64"]), c) - 1)
+
+    def summed(codes: Column) -> Column:
+        # The first symbol follows a separator.
+        before = F.concat(F.array(F.lit(63)), F.slice(codes, F.lit(1), F.size(codes) - 1))
+        kind = lambda code: sum(((code >= first).cast("int") for first in (26, 52, 62)), F.lit(0))
+        steps = F.zip_with(before, codes, lambda a, b: F.get(text_steps(), 64 * kind(a) + b))
+        return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+
+    as_text = F.element_at(F.transform(F.array(codes), summed), 1)
+    return F.least(F.lit(0.0), as_text + F.length(plain) * F.log(symbols) + log(4))
+
+
 def randomness(token: Column) -> Column:
-    """For a candidate: its probability as a random key, and as readable text."""
+    """For a candidate: its probability as a random key, and the logarithm of that as readable text."""
     plain = F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", "")
     is_hex, is_base32 = plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), plain.rlike("^[A-Z2-7]+$")
 
@@ -70,6 +103,7 @@ def randomness(token: Column) -> Column:
     text = F.struct(
         F.when(is_hex, F.lower(plain)).otherwise(plain).alias("text"),
         by_encoding({k: F.lit(v) for k, v in ALPHABETS.items()}).alias("alphabet"),
+        text_bound(plain, by_encoding({k: F.lit(float(len(v))) for k, v in ALPHABETS.items()})).alias("as_text"),
     )
 
     def coded(t: Column) -> Column:
@@ -78,7 +112,7 @@ def randomness(token: Column) -> Column:
         codes = F.transform(F.split(t["text"], ""), lambda c: F.instr(t["alphabet"], c).cast("double") - 1)
         return F.struct(
             F.length(t["text"]).cast("double").alias("n"), F.length(t["alphabet"]).cast("double").alias("k"),
-            squares.alias("squares"), codes.alias("codes"),
+            squares.alias("squares"), codes.alias("codes"), t["as_text"].alias("as_text"),
         )
 
     def paired(t: Column) -> Column:
@@ -91,7 +125,7 @@ def randomness(token: Column) -> Column:
             (a["changes"] + ((p["0"] > middle) != (p["1"] > middle)).cast("double")).alias("changes"),
             (a["product"] + (p["0"] - middle) * (p["1"] - middle)).alias("product"),
         ))
-        return F.struct(t["n"].alias("n"), t["k"].alias("k"), t["squares"].alias("squares"), both.alias("both"))
+        return F.struct(t["n"].alias("n"), t["k"].alias("k"), t["squares"].alias("squares"), both.alias("both"), t["as_text"].alias("as_text"))
 
     def judged(t: Column) -> Column:
         n, k, df = t["n"], t["k"], t["k"] - 1
@@ -101,12 +135,7 @@ def randomness(token: Column) -> Column:
         tails = [normal_tail(chi / F.sqrt(2 / (9 * df))), 2 * normal_tail(F.abs(changes)), 2 * normal_tail(F.abs(correlation))]
         # Fisher's sum of the three, chi-squared with six degrees of freedom.
         half = -sum((F.log(tail) for tail in tails), F.lit(0.0))
-        pairs, met = n * (n - 1) / 2, (t["squares"] - n) / 2
-        spread = pairs * (TEXT_PAIRS - TEXT_PAIRS**2) + n * (n - 1) * (n - 2) * (TEXT_TRIPLES - TEXT_PAIRS**2)
-        return F.struct(
-            (F.exp(-half) * (1 + half + half * half / 2)).alias("as_random"),
-            normal_tail((pairs * TEXT_PAIRS - met) / F.sqrt(spread)).alias("as_text"),
-        )
+        return F.struct((F.exp(-half) * (1 + half + half * half / 2)).alias("as_random"), t["as_text"].alias("as_text"))
 
     # One-element arrays hand each step's result on by name, so nothing is computed twice.
     steps = F.array(text)
@@ -142,18 +171,22 @@ def length_class(candidate: Column) -> Column:
     return F.least(F.lit(40), F.floor(2 * F.log2((candidate["end"] - candidate["start"]).cast("double")))).cast("int")
 
 
-def level(candidate: Column) -> Column:
-    """The text probability in steps of a tenth of a power of e, rounded up; 0 is the largest."""
-    return F.least(F.lit(200), F.floor(-10 * F.log(candidate["p"]["as_text"]))).cast("int")
+def level(candidate: Column, random_least: float) -> Column:
+    """The text probability in steps of a tenth of a power of e, rounded up; 0 is the largest.
+
+    Strings that are too uneven for a random key count as text.
+    """
+    steps = F.least(F.lit(400), F.floor(-10 * candidate["p"]["as_text"])).cast("int")
+    return F.when(candidate["p"]["as_random"] >= random_least, steps).otherwise(0)
 
 
 def accepted_levels(scans: DataFrame, false_share: float, random_least: float) -> dict[int, int]:
     """For each length class the first level at which at most ``false_share`` of the finds are false.
 
-    Counts are gathered by class and level, 41 x 201 at most, whatever the size of the corpus.
+    Counts are gathered by class and level, 41 x 401 at most, whatever the size of the corpus.
     """
-    one = scans.select(F.explode("_candidates").alias("c")).where(F.col("c.p.as_random") >= random_least)
-    counts = one.groupBy(length_class(F.col("c")).alias("class"), level(F.col("c")).alias("level")).count().collect()
+    one = scans.select(F.explode("_candidates").alias("c"))
+    counts = one.groupBy(length_class(F.col("c")).alias("class"), level(F.col("c"), random_least).alias("level")).count().collect()
     accepted = {}
     for size in {r["class"] for r in counts}:
         levels = sorted(((r["level"], r["count"]) for r in counts if r["class"] == size), reverse=True)
@@ -176,7 +209,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01, random_least: float
     if not accepted:
         return scans.withColumn("secrets", F.col("_base")).drop("_base", "_candidates")
     least = F.create_map(*[F.lit(x) for pair in accepted.items() for x in pair])
-    random = F.filter("_candidates", lambda c: (c["p"]["as_random"] >= random_least) & (level(c) >= F.coalesce(least[length_class(c)], F.lit(999))))
+    random = F.filter("_candidates", lambda c: level(c, random_least) >= F.coalesce(least[length_class(c)], F.lit(999)))
     extra = F.transform(random, lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
     return scans.withColumn("secrets", F.array_sort(F.concat("_base", extra))).drop("_base", "_candidates")
 
