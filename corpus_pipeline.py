@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before left and returns documents again; the
-last returns the packed pieces.
+last returns the packed pieces with their token ids.
 """
 
 from __future__ import annotations

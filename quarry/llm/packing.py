@@ -155,12 +155,12 @@ def pack_documents(
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each stored document lies in the packed sequences."""
-    return pack_table(documents(spark, data_dir))
+    """Where each piece of each stored document lies in the packed sequences, with a checksum of its ids."""
+    return pack_table(documents(spark, data_dir)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack_table(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` with the byte-level vocabulary, giving checksums in place of the ids."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.json")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    """Pack ``docs`` with the byte-level vocabulary."""
+    return pack_documents(docs, vocabulary("byte_bpe_50k.json"))

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import packing, token_files
 from quarry.llm.tokenizing import BYTE_PIECES, WORD_PIECES, PieceEncoder, vocabulary
 from tests.llm.corpus import SCHEMA, rows
@@ -78,3 +79,12 @@ def test_packing(spark):
         padding += 0 if size & (size - 1) == 0 else 256 - size
     assert padding < 0.01 * sum(map(len, texts.values()))
     assert packing.pack_documents(table.limit(0), vocabulary("byte_bpe_50k.json")).count() == 0
+
+
+def test_packed_stage_returns_the_token_ids(spark):
+    docs = [(1, "One short text.", "a", 0, "", ""), (2, "Another, somewhat longer text.", "a", 0, "", "")]
+    pieces = corpus_pipeline.packed(spark, spark.createDataFrame(docs, SCHEMA).coalesce(1), "").collect()
+    texts = {d[0]: [] for d in docs}
+    for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
+        texts[p["doc_id"]] += np.frombuffer(p["ids"], "<u4").tolist()
+    assert texts == {d[0]: [*ids_of("byte_bpe_50k.json", d[1]), 1] for d in docs}
