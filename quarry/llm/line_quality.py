@@ -1,7 +1,8 @@
 """Line-first cleaning: drop bad lines, then reject documents that lost too much.
 
-A line fails if it is navigation (links separated by bars), boilerplate (a stock phrase of
-web pages) or not prose by its punctuation (no sentence end, or strewn with symbols). What
+A line fails if it is navigation (links separated by bars), boilerplate (largely stock
+phrases of web pages) or not prose by its punctuation (no sentence end, or strewn with
+symbols). A long line may hold a few separators or stock phrases, as articles do. What
 remains is the cleaned text. Everything is built-in column functions.
 """
 
@@ -13,16 +14,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACE, WORD, documents, with_text
+from quarry.llm.common import SPACE, WORD, documents, with_text, word_count
 
 SENTENCE_END = r"[.!?:…。！？؟।]"
-NAVIGATION = r"(?:[|»›>•·].*){3}"
+SEPARATOR = r"[|»›>•·]"
+NAVIGATION = rf"(?:{SEPARATOR}.*){{3}}"
+QUOTED = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
 SYMBOLS = r"[#*$%&|<>]+"
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "cookie settings", "enable javascript",
     "privacy policy", "terms of service", "terms of use", "click here", "read more", "sign up", "log in",
     "subscribe to our newsletter", "share this", "back to top", "skip to content", "follow us on",
 )
+STOCK_PHRASE = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}_])"
 
 
 def visible(text: Column) -> Column:
@@ -39,15 +43,27 @@ def has_stock_phrase(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in BOILERPLATE)))
 
 
+def is_boilerplate(line: Column) -> Column:
+    """More than a third of the words belong to stock phrases."""
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(STOCK_PHRASE), F.lit(0))
+    return has_stock_phrase(line) & (3 * word_count(F.array_join(phrases, " ")) > word_count(line))
+
+
+def is_navigation(line: Column) -> Column:
+    """At least three separators, and one for fewer than six words; quotation marks in pairs are none."""
+    separators = F.regexp_count(F.regexp_replace(line, QUOTED, ""), F.lit(SEPARATOR))
+    return line.rlike(NAVIGATION) & (separators >= 3) & (6 * separators > word_count(line))
+
+
 def good_lines(text: Column, symbol_share: float) -> Column:
     """The lines that pass every rule; blank lines do."""
     def well_formed(line: Column) -> Column:
         prose = line.rlike(SENTENCE_END) & (symbols(line) <= symbol_share * F.length(line))
-        return ~line.rlike(r"[^\x20\x09-\x0D]") | (prose & ~line.rlike(NAVIGATION))
+        return ~line.rlike(r"[^\x20\x09-\x0D]") | (prose & ~is_navigation(line))
 
     formed = F.filter(F.split(text, "\n"), well_formed)
     # Most texts hold no stock phrase at all, which saves the search line by line.
-    return F.when(has_stock_phrase(text), F.filter(formed, lambda line: ~has_stock_phrase(line))).otherwise(formed)
+    return F.when(has_stock_phrase(text), F.filter(formed, lambda line: ~is_boilerplate(line))).otherwise(formed)
 
 
 def word_windows(words: Column) -> Column:
