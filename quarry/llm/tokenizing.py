@@ -14,9 +14,10 @@ import sys
 from collections.abc import Iterator, Sequence
 from types import ModuleType
 
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-_LETTER = r"A-Za-zÀ-ÖØ-öø-ɏ"
+# Without İ, whose lower case ends in a combining dot that joins the punctuation after it.
+_LETTER = r"A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _PUNCT = r"!-&(-/:-@\[-`{-~"
 _SEEN = rf"!-~{_LETTER}"
 
@@ -45,18 +46,23 @@ class KnownPieces(dict):
         return b""
 
 
+def packed_ids(found: Encoding) -> bytes:
+    return struct.pack(f"<{len(found)}I", *found.ids)
+
+
 class PieceEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit bytes, remembering pieces.
 
-    Special tokens spelled out in a text are ordinary text. After ``limit`` pieces the
-    memory starts anew, which changes no result.
+    A special token spelled out in a text gets its own id, as the tokenizer does it; such
+    texts are encoded whole. After ``limit`` pieces the memory starts anew, which changes no
+    result.
     """
 
     def __init__(self, path: str, pieces: re.Pattern, limit: int = 1_000_000):
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces, self.limit, self.known = pieces, limit, KnownPieces()
 
     def encode(self, texts: Sequence[str | None], at_once: int = 1000) -> Iterator[bytes]:
@@ -67,13 +73,16 @@ class PieceEncoder:
                 known.clear()
             known.missed, encoded, again = [], [], []
             for text in texts[at : at + at_once]:
+                if text and any(token in text for token in self.special):
+                    encoded.append(packed_ids(self.tokenizer.encode(text, add_special_tokens=False)))
+                    continue
                 pieces, before = self.pieces.findall(text or ""), len(known.missed)
                 encoded.append(b"".join(map(known.__getitem__, pieces)))
                 if len(known.missed) > before:
                     again.append((len(encoded) - 1, pieces))
             new = list(set(known.missed))
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+                known[piece] = packed_ids(found)
             for place, pieces in again:
                 encoded[place] = b"".join(map(known.__getitem__, pieces))
             yield from encoded

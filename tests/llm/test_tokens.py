@@ -14,8 +14,6 @@ from tests.llm.corpus import SCHEMA, rows
 KINDS = {"word_bpe_49k.json": WORD_PIECES, "byte_bpe_50k.json": BYTE_PIECES}
 ENCODERS = {name: PieceEncoder(vocabulary(name), pieces) for name, pieces in KINDS.items()}
 PLAIN = {name: Tokenizer.from_file(vocabulary(name)) for name in KINDS}
-for plain in PLAIN.values():
-    plain.encode_special_tokens = True
 
 
 def ids_of(name: str, text: str | None) -> list[int]:
@@ -30,6 +28,15 @@ def test_pieces_never_change_the_ids(name, text):
     assert np.frombuffer(found, "<u4").tolist() == ids_of(name, text)
 
 
+@pytest.mark.parametrize("name", KINDS)
+def test_letters_before_punctuation_and_special_tokens(name):
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    texts = [f"TAR{letter}{mark}" for letter in letters for mark in (":", ".", "'s", "-", " b")]
+    texts += ["TARİHİ: 1", "a <|endoftext|> b", "a<|endoftext|>b.<|endoftext|>", "<|startoftext|>É", "<|endoftext"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in ENCODERS[name].encode(texts)]
+    assert found == [ids_of(name, text) for text in texts]
+
+
 @given(st.lists(st.integers(0, 900), max_size=1500))
 @settings(max_examples=40, deadline=None)
 def test_wavelet_matrix(ids):
