@@ -9,6 +9,8 @@ is built-in column functions.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,11 +90,59 @@ FORMS = [
     ("licen[cs]e {id}", 0.7, 1),
     ("{name}", 0.6, 0),
 ]
+# Wording of licence texts and usual short notices: label, keyword, pattern.
+WORDINGS = [
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "the above copyright notice and this permission notice", "the above copyright notice and this permission notice (including the next paragraph )?shall be included in all copies or substantial portions of the software"),
+    ("mit", " mit ", "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?mit"),
+    ("mit", " expat ", "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?expat"),
+    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse or promote products derived from this software", "neither the names? of .{1,200}? may be used to endorse or promote products derived from this software"),
+    ("bsd-4", "all advertising materials mentioning", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd", "bsd", "bsd( style)? licen[cs]ed?"),
+    ("bsd", "bsd", "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the |an? )?bsd"),
+    ("isc", "permission to use copy modify and", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "permission to use copy modify and", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("zlib", "the origin of this software must not be misrepresented", "the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions must be plainly marked", "altered source versions must be plainly marked as such"),
+    ("boost-1", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ncsa", "deal with the software without restriction", "deal with the software without restriction"),
+    ("postgresql", "without a written agreement", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("ofl-1.1", "font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("wtfpl", "you just do what the fuck", "you just do what the fuck you want to"),
+    ("public-domain", "public domain", "(placed|released|dedicated|is) (in|into|to) the public domain"),
+    ("apache-2", "apache", "(apache 2( 0)? licen[cs]ed?|(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?apache 2( 0)?)"),
+    ("apache-2", "apache", "(apache2|apachev2|asl ?2( 0)?)"),
+    ("apache", "apache", "apache (software )?licen[cs]ed?"),
+    ("apache-2", "grant of copyright license", "grant of copyright license subject to the terms and conditions of this license each contributor hereby grants to you"),
+    ("gpl", "general public licen", "gnu general public licen[cs]e"),
+    ("lgpl", "general public licen", "gnu (lesser|library) general public licen[cs]e"),
+    ("agpl", "general public licen", "gnu affero general public licen[cs]e"),
+    *[(f"{name}{dash}", name, f"(gnu )?{name} ?(version |v)?{version}( 0)?( only| or later)?")
+      for name, dash, version in (("gpl", "-1", "1"), ("gpl", "-2", "2"), ("gpl", "-3", "3"), ("lgpl", "-3", "3"), ("agpl", "-3", "3"))],
+    ("lgpl-2.1", "lgpl", "(gnu )?lgpl ?(version |v)?2 1( only| or later)?"),
+    ("lgpl-2.0", "lgpl", "(gnu )?lgpl ?(version |v)?2( 0)?( only| or later)?(?! 1)"),
+    *[(name, name, f"(gnu {name}|{name} licen[cs]ed?|(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?{name})") for name in ("gpl", "lgpl", "agpl")],
+    ("gpl-2", "preamble the licenses for most software", "preamble the licenses for most software are designed to take away your freedom"),
+    ("gpl-3", "free copyleft license for software", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2", " mpl", "mpl ?(version |v)?2( 0)?"),
+    ("mpl", "mozilla public licen", "mozilla public licen[cs]e"),
+    ("epl", "eclipse public licen", "eclipse public licen[cs]e"),
+    ("apache-1.1", "developed by the apache software foundation", "this product includes software developed by the apache software foundation"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("php-3", "includes php", "this product includes php( software)?"),
+    ("psf-2", "psf hereby grants", "psf hereby grants licensee a nonexclusive royalty free world ?wide licen[cs]e"),
+    ("hpnd", "this software and its documentation for any purpose", "permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
+    ("cc0", "waives abandons and surrenders", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+]
+# A text with neither the pattern nor any keyword of a wording holds no match.
 ANY_KEYWORD = "licen[cs]e|cc by|cc0|creative commons"
 
 
 def rules() -> Column:
-    """Every form of every licence as one constant array."""
+    """Every form of every licence, and the wordings, as one constant array."""
     rows = [
         {
             "label": label, "keyword": keyword, "sure": sure, "priority": priority,
@@ -101,6 +151,7 @@ def rules() -> Column:
         for label, name, short, keyword in LICENSES
         for form, sure, priority in FORMS
     ]
+    rows += [{"label": label, "keyword": keyword, "sure": 0.9, "priority": 0, "pattern": f" ({words})(?= )"} for label, keyword, words in WORDINGS]
     schema = "array<struct<label:string,keyword:string,pattern:string,sure:double,priority:int>>"
     return F.from_json(F.lit(json.dumps(rows)), schema)
 
@@ -167,7 +218,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return out.select(
         "*", F.greatest(spaces(text) - 1, F.lit(0)).cast("bigint").alias("n_words"),
         F.concat(*[phrase(words, label) for words, label in PHRASES.items()]).alias("phrases"),
-        F.when(text.rlike(ANY_KEYWORD), kept).otherwise(none["all"]).alias("licenses"),
+        F.when(reduce(or_, (F.contains(text, F.lit(k)) for k in sorted({k for _, k, _ in WORDINGS})), text.rlike(ANY_KEYWORD)), kept).otherwise(none["all"]).alias("licenses"),
     ).drop("_plain")
 
 
