@@ -18,14 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.anchors import chunks, gram_hashes
+from quarry.llm.anchors import chunks
 from quarry.llm.common import documents, staged, unused_name
-from quarry.llm.word_repeats import read_words
+from quarry.llm.words import LETTERS, Words, words_of
 from quarry.sources.readers import read_table
 
-# Words are ASCII letters in lower case, digits and all other alphabets; the rest are spaces.
-PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
-WORDS_AT_ONCE = 1 << 17
 FOUND = (
     "n_words bigint, n_hit bigint, items array<string>,"
     " spans array<struct<first:int,last:int>>, rest string"
@@ -47,36 +44,13 @@ class Items(NamedTuple):
     windows: dict[int, Windows]
 
 
-class Words(NamedTuple):
-    """The words of several texts: the texts as one, first and last byte of each word, words before each text's end."""
-
-    data: bytes
-    begin: np.ndarray
-    end: np.ndarray
-    until: np.ndarray
-
-    def windows(self, length: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Hashes of all runs of ``length`` words, in blocks with the number of their first word."""
-        for first in range(0, len(self.begin) - length + 1, WORDS_AT_ONCE):
-            last = min(first + WORDS_AT_ONCE + length - 1, len(self.begin))
-            words = read_words([self.data[self.begin[first] : self.end[last - 1]]]).hashes
-            yield first, gram_hashes(words, length)
-
-
-def plain_words(texts: list[bytes]) -> Words:
-    data = b" ".join(texts).translate(PLAIN)
-    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != 32, prepend=False, append=False))
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return Words(data, edges[::2], edges[1::2], np.searchsorted(edges[::2], text_ends))
-
-
 def index_items(names: list[str], texts: list[str], window: int) -> Items:
     """Windows of all items; an item of fewer words is one window."""
-    plain = [b" ".join(t.encode().translate(PLAIN).split()) for t in texts]
+    plain = [b" ".join(t.encode().translate(LETTERS).split()) for t in texts]
     parts: dict[int, list[tuple]] = {}
     at = 0
     for first, some in chunks(plain):
-        words = plain_words(some)
+        words = words_of(some, LETTERS)
         sizes = np.diff(words.until, prepend=0)
         for length in np.unique(np.minimum(sizes, window)):
             if length == 0:
@@ -134,7 +108,7 @@ class Search:
 
 def marked(texts: list[bytes], search: Search, before: list) -> Iterator[tuple]:
     """For every text the columns of ``FOUND``; ``before`` has spans and items found by earlier passes."""
-    words = plain_words(texts)
+    words = words_of(texts, LETTERS)
     change = np.zeros(len(words.begin) + 1, np.int32)
     items: dict[int, set[str]] = {}
     starts = np.r_[0, words.until]

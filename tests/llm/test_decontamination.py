@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from quarry.llm import decontamination
+from quarry.llm import decontamination, words
 from tests.llm.corpus import SCHEMA, rows
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -29,21 +29,21 @@ def items_for(docs):
 
 def expected(docs, items, window=10):
     for doc, text, *_ in docs:
-        words, hit, names = plain(text), set(), set()
+        own, hit, names = plain(text), set(), set()
         for name, item in items:
             item = plain(item)
             length = min(window, len(item))
-            for i in range(len(words) - length + 1 if length else 0):
+            for i in range(len(own) - length + 1 if length else 0):
                 for k in range(len(item) - length + 1):
-                    if words[i : i + length] == item[k : k + length]:
+                    if own[i : i + length] == item[k : k + length]:
                         hit.update(range(i, i + length))
                         names.add(name or "")
-        yield doc, len(words), len(hit), tuple(sorted(names)), tuple(w for i, w in enumerate(words) if i not in hit)
+        yield doc, len(own), len(hit), tuple(sorted(names)), tuple(w for i, w in enumerate(own) if i not in hit)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 24, 300])
 def test_passages(spark, block_bytes, monkeypatch):
-    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 64)
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 64)
     docs = rows(2)
     items = items_for(docs)
     table = spark.createDataFrame(docs, SCHEMA).repartition(3)
