@@ -160,12 +160,9 @@ def with_findings(docs: DataFrame, benchmark: DataFrame, window: int, block_byte
             for texts, before in batches:
                 encoded = [(t or "").encode() for t in texts]
                 earlier = list(zip(before["spans"], before["items"]))
-                rows = [
-                    row
-                    for first, part in chunks(encoded)
-                    for row in marked(part, search, earlier[first : first + len(part)])
-                ]
-                yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans", "rest"])
+                for first, part in chunks(encoded):
+                    found = marked(part, search, earlier[first : first + len(part)])
+                    yield pd.DataFrame(found, columns=["n_words", "n_hit", "items", "spans", "rest"])
 
         before = F.struct(f"{name}.spans", f"{name}.items") if block else none
         docs = docs.withColumn(name, find("text", before))

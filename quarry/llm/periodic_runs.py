@@ -189,12 +189,8 @@ def find_runs(docs: DataFrame, min_length: int = 24, min_exponent: int = 3) -> D
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [
-                row
-                for _, part in chunks([(t or "").encode() for t in texts])
-                for row in runs_of(part, min_length, min_exponent)
-            ]
-            yield pd.DataFrame(rows, columns=["n_words", "runs", "collapsed"])
+            for _, part in chunks([(t or "").encode() for t in texts]):
+                yield pd.DataFrame(runs_of(part, min_length, min_exponent), columns=["n_words", "runs", "collapsed"])
 
     return docs.select("doc_id", find("text").alias("found")).select("doc_id", "found.*")
 
