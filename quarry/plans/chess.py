@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import validate_month
+from quarry.operators.joins import join_asof
 from quarry.operators.nested import explode_records, is_json_object
 from quarry.sinks import append_rows, create_table, read_back, replace_table, table_exists
 from quarry.sources import read_table
@@ -414,11 +415,16 @@ def chess_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles and status
 
 
-def latest_profiles(responses: DataFrame) -> DataFrame:
-    """Latest successful profile response per lower-cased user name, as columns."""
-    ok = responses.where(
+def profile_responses(responses: DataFrame) -> DataFrame:
+    """Successful profile responses, user names in lower case."""
+    return responses.where(
         (F.col("endpoint") == "profile") & (F.col("http_status") == 200) & is_json_object("body")
     ).withColumn("username", F.lower("username"))
+
+
+def latest_profiles(responses: DataFrame) -> DataFrame:
+    """Latest successful profile response per lower-cased user name, as columns."""
+    ok = profile_responses(responses)
     latest = ok.groupBy("username").agg(
         F.max_by(F.struct("body", "fetched_at"), "fetched_at").alias("_r")
     )
@@ -495,6 +501,37 @@ def ingest_player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def activity_at_checks(status: DataFrame, games: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every status snapshot with the player's last game and number of followers at that moment.
+
+    ``idle_days`` counts whole days since the end of that game. Games and profiles after a check
+    never matter to it, so players who still log in but no longer play stand out in the history
+    as well.
+    """
+    end = F.timestamp_add("SECOND", F.col("end_time"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    side = lambda color: F.struct(F.lower(f"{color}_username").alias("username"), F.col(f"{color}_rating").alias("last_rating"))
+    played = games.select("game_url", "end_time", end.alias("ended"), F.inline(F.array(side("white"), side("black"))))
+    # Of games that end together the largest address counts, then the highest rating.
+    last = played.select("username", "ended", "game_url", "last_rating", F.col("end_time").alias("last_game_end"))
+    profile = profile_responses(responses).select(
+        "username", "fetched_at", F.from_json("body", PROFILE).getField("followers").alias("followers")
+    )
+    checked = join_asof(status, "check_time", last, "ended", ["game_url", "last_rating", "last_game_end"], "left", ["username"])
+    checked = join_asof(checked, "check_time", profile, "fetched_at", ["followers"], "left", ["username"])
+    idle = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("check_time")) - F.col("last_game_end")
+    return checked.select(
+        "username", "check_time", "online_status", "last_game_end", "last_rating",
+        F.floor(idle / 86400).cast("int").alias("idle_days"), "followers",
+    )
+
+
+def player_activity_at_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load games and status snapshots, then look up each player's activity at every check."""
+    return activity_at_checks(
+        append_status_snapshots(spark, data_dir), ingest_chess_games(spark, data_dir), read_table(spark, data_dir, "chess_responses")
+    )
+
+
 # ---------------------------------------------------------------- reports over loaded games
 
 
@@ -700,6 +737,28 @@ status AS (
 REPLACE_CHESS_PROFILES_SQL = f"WITH {_PROFILES_CTE} SELECT * FROM profiles"
 APPEND_STATUS_SNAPSHOTS_SQL = f"WITH {_STATUS_CTE} SELECT * FROM status"
 
+PLAYER_ACTIVITY_AT_CHECKS_SQL = f"""
+WITH {_INGEST_CTE}, {_STATUS_CTE},
+checks AS (SELECT *, row_number() OVER () AS n FROM status),
+played AS (
+    SELECT lower(white_username) AS username, white_rating AS rating, end_time, game_url FROM games
+    UNION ALL SELECT lower(black_username), black_rating, end_time, game_url FROM games
+),
+last_games AS (
+    SELECT n, end_time, rating FROM checks c JOIN played p ON c.username = p.username AND end_time <= epoch(check_time)
+    QUALIFY row_number() OVER (PARTITION BY n ORDER BY end_time DESC, game_url DESC NULLS LAST, rating DESC NULLS LAST) = 1
+),
+last_profiles AS (
+    SELECT n, from_json(body, '{{"followers": "BIGINT"}}').followers AS followers
+    FROM checks c JOIN chess_responses r ON c.username = lower(r.username) AND fetched_at <= check_time
+    WHERE endpoint = 'profile' AND http_status = 200 AND {_VALID}
+    QUALIFY row_number() OVER (PARTITION BY n ORDER BY fetched_at DESC, followers DESC NULLS LAST) = 1
+)
+SELECT username, check_time, online_status, end_time AS last_game_end, rating AS last_rating,
+       CAST(floor((epoch(check_time) - end_time) / 86400) AS INTEGER) AS idle_days, followers
+FROM checks LEFT JOIN last_games USING (n) LEFT JOIN last_profiles USING (n)
+"""
+
 INGEST_PLAYER_ACTIVITY_SQL = f"""
 WITH {_INGEST_CTE}, {_PROFILES_CTE}, {_STATUS_CTE},
 players AS (SELECT DISTINCT lower(username) AS username FROM chess_archives)

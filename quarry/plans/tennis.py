@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from quarry.functions import contains_pattern, derive_full_name, normalize_compact_dates, repair_partial_dates
 from quarry.operators.columns import filter_pair, replace_columns, select_by_pattern
 from quarry.operators.aggregates import month_day, pivot_counts, seasonal_order, union_distinct, year_spine
+from quarry.operators.graphs import link_ranks
 from quarry.operators.ids import assign_dense_ids
 from quarry.operators.quality import (
     AcceptedValues,
@@ -280,6 +281,22 @@ def _roles(df: DataFrame, *extra: str) -> DataFrame:
     ).select("r.*", *extra)
 
 
+def prestige(games: DataFrame) -> DataFrame:
+    """Rate players by whom they beat: each loss hands on part of the loser's own prestige.
+
+    See ``link_ranks``; players who never lost share theirs with everybody.
+    """
+    players = games.select(F.explode(F.array("winner_id", "loser_id")).alias("id")).distinct()
+    losses = games.where("winner_id != loser_id").select(
+        F.col("loser_id").alias("source"), F.col("winner_id").alias("target"), F.lit(1).alias("weight")
+    )
+    return link_ranks(players, losses).select(F.col("id").alias("player_id"), F.col("rank").alias("prestige"))
+
+
+def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prestige(load_matches(spark, data_dir))
+
+
 def player_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = _roles(matches(spark, data_dir)).where(F.col("player_id").isNotNull())
     return roles.groupBy("player_id").agg(
