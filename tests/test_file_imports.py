@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from quarry.plans import chess, documents, flowers, meters, tariffs, tennis
 from quarry.sources.fetch import FolderFetcher, url_key
 
@@ -72,11 +74,37 @@ def test_moves_without_notes_numbers_and_results(spark):
     assert rows == [("g", i, m) for i, m in enumerate(["e4", "e5", "Nf3", "Nc6", "O-O+"], 1)]
 
 
-def test_documents_become_described_tables(spark, tmp_dir):
-    write(f"{tmp_dir}/d.json", '{"a": {"b": 1}, "list": [{"x": 1}, {}, null]}\n{"a": null, "list": []}\n')
-    tables = documents.store_as_tables(spark.read.json(f"{tmp_dir}/d.json"), "doc", f"{tmp_dir}/out")
-    assert {tuple(r) for r in documents.describe_tables(tables).collect()} == {("doc", "a__b", 2, 1), ("doc__list", "x", 3, 1)}
-    assert {(r._document, r._position1) for r in tables["doc__list"].collect()} == {(0, 0), (0, 1), (0, 2)}
+def test_documents_extend_stored_tables(spark, tmp_dir):
+    store = documents.DocumentStore(spark, tmp_dir)
+    load = lambda number, *texts: store.add(spark.createDataFrame([(t,) for t in texts], "body string").coalesce(1), "doc", number)
+    load(1, '{"a": {"b": 1, "it\'s": 5}, "list": [{"x": 1}, {}, null], "none": null}', '{"a": null, "list": [], "name": "u", "Name": true}')
+    assert {tuple(r) for r in documents.describe_tables(store).collect()} == {
+        ("doc", "a__b", 2, 1), ("doc", "a__it's", 2, 1), ("doc", "name", 2, 1), ("doc", "Name", 2, 1), ("doc__list", "x", 3, 1),
+    }
+    load(2, '{"a": {"b": 2.5}, "list": [{"x": "two", "X": 1e3}], "grid": [[7, null], []], "name": "w", "Name": 4}')
+    assert {tuple(r) for r in documents.column_history(store).collect()} == {
+        ("doc", "a__b", 1, "integer", "number", 2), ("doc", "a__it's", 1, "integer", "integer", 1), ("doc", "name", 1, "text", "text", 2),
+        ("doc", "Name", 1, "boolean", "text", 2), ("doc__list", "x", 1, "integer", "text", 2), ("doc__list", "X", 2, "number", "number", 1),
+        ("doc__grid__value", "value", 2, "integer", "integer", 1),
+    }
+    rows = store.read("doc")
+    assert rows.columns == ["_document", "Name", "a__b", "a__it's", "name"]
+    assert sorted(map(str, (tuple(r)[1:] for r in rows.collect()))) == sorted(
+        ["(None, 1.0, 5, None)", "('true', None, None, 'u')", "('4', 2.5, None, 'w')"]
+    )
+    assert {(r._position1, r[2], r[3]) for r in store.read("doc__list").collect()} == {(0, "1", None), (1, None, None), (2, None, None), (0, "two", 1000.0)}
+    assert store.read("doc__grid").count() == 2 and store.read("doc__grid").columns == ["_document", "_position1"]
+
+
+def test_a_failed_load_of_documents_does_not_count(spark, tmp_dir, monkeypatch):
+    store = documents.DocumentStore(spark, tmp_dir)
+    table = spark.createDataFrame([('{"a": [1, 2]}',)], "body string")
+    with monkeypatch.context() as patch:
+        patch.setattr(documents, "append_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.add(table, "doc", 1)
+    store.add(table, "doc", 1)
+    assert [tuple(r) for r in documents.describe_tables(store).collect()] == [("doc__a", "value", 2, 2)]
 
 
 def test_landed_documents_keep_their_status(tmp_dir):
