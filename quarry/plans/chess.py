@@ -28,6 +28,7 @@ from quarry.functions import validate_month
 from quarry.operators.joins import join_asof
 from quarry.operators.nested import explode_records, is_json_object
 from quarry.sinks import append_rows, create_table, read_back, replace_table, table_exists
+from quarry.sinks.once import OnceTable
 from quarry.sources import read_table
 from quarry.workspace import run_concurrently, run_folder
 
@@ -248,6 +249,22 @@ def explode_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_games(read_table(spark, data_dir, "chess_responses"))
 
 
+def load_games_once(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver all fetched games month by month into a table that holds every game once; one row per month.
+
+    Each year of deliveries is one load. The table is kept in ``folder``, so calling this again stores
+    nothing new.
+    """
+    games = explode_archive_games(spark, data_dir).withColumn("month", F.trunc("fetched_at", "month"))
+    store = OnceTable(spark, folder or run_folder(spark, "games-once"), "game_url")
+    year = F.year("month")
+    before = store.loads()
+    for (number,) in sorted(games.select(year).distinct().collect()):
+        store.add(games.where(year == number), "month")
+    new = store.ledger().where(~F.col("load").isin(before))
+    return new.select(F.col("delivery").alias("month"), "received", "stored", "repeated", "invalid")
+
+
 def new_batch() -> int:
     """An id for one attempt to load."""
     return uuid.uuid4().int >> 65
@@ -693,6 +710,19 @@ SELECT archive_url, fetched_at, CAST(i - 1 AS INTEGER) AS position, games[i].url
 FROM pos
 """
 
+LOAD_GAMES_ONCE_SQL = f"""
+WITH games AS ({EXPLODE_ARCHIVE_GAMES_SQL}),
+first_months AS (SELECT game_url, min(date_trunc('month', fetched_at)) AS month FROM games WHERE game_url IS NOT NULL GROUP BY 1),
+stored AS (SELECT month, count(*) AS stored FROM first_months GROUP BY 1),
+received AS (
+    SELECT date_trunc('month', fetched_at) AS month, count(*) AS received, count(*) FILTER (WHERE game_url IS NULL) AS invalid
+    FROM games GROUP BY 1
+)
+SELECT CAST(month AS DATE) AS month, received, coalesce(stored, 0) AS stored,
+       received - coalesce(stored, 0) - invalid AS repeated, invalid
+FROM received LEFT JOIN stored USING (month)
+"""
+
 ARCHIVES_IN_MONTH_RANGE_SQL = """
 SELECT archive_url, min(lower(username)) AS username, right(archive_url, 7) AS month
 FROM (SELECT username, unnest(archives) AS archive_url FROM chess_archives)

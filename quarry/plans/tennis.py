@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from quarry.operators.quality import (
     NotNull,
     quality_report,
 )
-from quarry.sinks import create_if_absent, read_back, replace_table, write_parquet
+from quarry.sinks import append_rows, create_if_absent, read_back, replace_table, table_exists, write_parquet
 from quarry.sources import lookup_table, read_table, scan_csv_range, scan_csv_typed
 from quarry.workspace import run_folder
 
@@ -297,6 +297,45 @@ def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
     return prestige(load_matches(spark, data_dir))
 
 
+PERIODS_SCHEMA = "season int, players binary, matches bigint"
+
+
+def summarize_seasons(games: DataFrame, path: str) -> DataFrame:
+    """Add a summary of every season that the table at ``path`` lacks; return all of them.
+
+    ``players`` is a sketch of the different players, of at most 16 kB, which can be merged with
+    those of other seasons. Few players are told apart exactly; many are off by about 1%.
+    """
+    spark = games.sparkSession
+    seasons = games.withColumn("season", F.year("tourney_date"))
+    if table_exists(spark, path):
+        seasons = seasons.join(F.broadcast(spark.read.schema(PERIODS_SCHEMA).parquet(path).select("season")), "season", "left_anti")
+    both = seasons.select("season", F.posexplode(F.array("winner_id", "loser_id")).alias("role", "player_id"))
+    summaries = both.groupBy("season").agg(
+        F.hll_sketch_agg("player_id", 14).alias("players"), F.count_if(F.col("role") == 0).alias("matches")
+    )
+    append_rows(summaries.coalesce(1), path)
+    return read_back(spark, path, T.StructType.fromDDL(PERIODS_SCHEMA))
+
+
+def players_by_period(summaries: DataFrame) -> DataFrame:
+    """Estimated players and exact matches of every period, from the seasons' summaries alone."""
+    first = summaries.select(F.col("season").alias("first_season"))
+    # One row per pair of seasons: at most a few thousand.
+    periods = first.join(F.broadcast(summaries), F.col("season") >= F.col("first_season"))
+    so_far = Window.partitionBy("first_season").orderBy("season").rowsBetween(Window.unboundedPreceding, 0)
+    return periods.select(
+        "first_season", F.col("season").alias("last_season"),
+        F.hll_sketch_estimate(F.hll_union_agg("players").over(so_far)).alias("players"), F.sum("matches").over(so_far).alias("matches"),
+    )
+
+
+def players_in_any_period(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How many players were active between any two seasons; summaries are kept in ``folder``."""
+    path = f"{folder or run_folder(spark, 'seasons')}/season_summaries"
+    return players_by_period(summarize_seasons(load_matches(spark, data_dir), path))
+
+
 def player_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = _roles(matches(spark, data_dir)).where(F.col("player_id").isNotNull())
     return roles.groupBy("player_id").agg(

@@ -13,6 +13,7 @@ CASES = [
     (chess.chess_archive_ledger, chess.CHESS_ARCHIVE_LEDGER_SQL),
     (chess.chess_monthly_results, chess.CHESS_MONTHLY_RESULTS_SQL),
     (chess.player_activity_at_checks, chess.PLAYER_ACTIVITY_AT_CHECKS_SQL),
+    (chess.load_games_once, chess.LOAD_GAMES_ONCE_SQL),
     (chess.chess_rating_history, chess.CHESS_RATING_HISTORY_SQL),
     (chess.ingest_player_activity, chess.INGEST_PLAYER_ACTIVITY_SQL),
 ]
