@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import staged
-
 # Stands for a null id, which counts as larger than any other.
 NO_ID = 2**63 - 1
 CHUNK = 1 << 20  # bytes of text handled at a time
+# Bits of an anchor's hash that name it. Two anchors with one name cost time, not exactness.
+KEY_BITS = (1 << 48) - 1
 PIECES = "key bigint, doc bigint, text_hash bigint, start int, count int, lead int, piece binary"
 
 
@@ -92,7 +92,7 @@ def anchor_runs(s: Symbols, window: int, gram: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (of[1:] != of[:-1])])
     start = inside[first]
     count = np.diff(np.r_[first, len(inside)])
-    return least[start].view(np.int64), of[first], start, count, anchor[first] - start
+    return (least[start] & np.uint64(KEY_BITS)).view(np.int64), of[first], start, count, anchor[first] - start
 
 
 def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -160,7 +160,7 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")
     )
-    keys = staged(shared_anchors(texts, method), "anchors").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    keys = shared_anchors(texts, method).groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):

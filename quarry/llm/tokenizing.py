@@ -12,6 +12,7 @@ import re
 import struct
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import filterfalse
 from types import ModuleType
 
 from tokenizers import Encoding, Tokenizer
@@ -35,15 +36,8 @@ BYTE_PIECES = re.compile(
 )
 
 
-class KnownPieces(dict):
-    """Ids by piece. Pieces asked for in vain gather in ``missed``, once per request."""
-
-    def __init__(self):
-        self.missed = []
-
-    def __missing__(self, piece: str) -> bytes:
-        self.missed.append(piece)
-        return b""
+# Pieces that the tokenizer leaves whole, changing each letter by itself.
+LETTERS_ONLY = re.compile(rf" ?[{_LETTER}]+")
 
 
 def packed_ids(found: Encoding) -> bytes:
@@ -63,7 +57,29 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces, self.limit, self.known = pieces, limit, KnownPieces()
+        self.pieces, self.limit = pieces, limit
+        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        letters = [c for c in map(chr, range(0x250)) if re.fullmatch(f"[{_LETTER}]", c)]
+        self.symbols = {ord(c): self._symbols(c) for c in letters}
+        self.symbols[ord(" ")] = self._symbols(" a").removesuffix(self._symbols("a"))
+
+    def _symbols(self, text: str) -> str:
+        """What the tokenizer's model sees of a short text."""
+        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces; letters go straight to the model, which takes a third of the time."""
+        others = []
+        for piece in pieces:
+            if LETTERS_ONLY.fullmatch(piece):
+                ids = [token.id for token in self.model.tokenize(piece.translate(self.symbols))]
+                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece] = packed_ids(found)
 
     def encode(self, texts: Sequence[str | None], at_once: int = 1000) -> Iterator[bytes]:
         """The ids of each text; null is empty."""
@@ -71,21 +87,20 @@ class PieceEncoder:
         for at in range(0, len(texts), at_once):
             if len(known) > self.limit:
                 known.clear()
-            known.missed, encoded, again = [], [], []
+            cut, new = [], set()
             for text in texts[at : at + at_once]:
                 if text and any(token in text for token in self.special):
-                    encoded.append(packed_ids(self.tokenizer.encode(text, add_special_tokens=False)))
+                    cut.append(text)
                     continue
-                pieces, before = self.pieces.findall(text or ""), len(known.missed)
-                encoded.append(b"".join(map(known.__getitem__, pieces)))
-                if len(known.missed) > before:
-                    again.append((len(encoded) - 1, pieces))
-            new = list(set(known.missed))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = packed_ids(found)
-            for place, pieces in again:
-                encoded[place] = b"".join(map(known.__getitem__, pieces))
-            yield from encoded
+                pieces = self.pieces.findall(text or "")
+                new.update(filterfalse(known.__contains__, pieces))
+                cut.append(pieces)
+            self._learn(new)
+            for pieces in cut:
+                if isinstance(pieces, str):
+                    yield packed_ids(self.tokenizer.encode(pieces, add_special_tokens=False))
+                else:
+                    yield b"".join(map(known.__getitem__, pieces))
 
 
 def worker_encoder(path: str, pieces: re.Pattern) -> PieceEncoder:
