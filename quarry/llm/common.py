@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,42 @@ def with_text(df: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and the character count where the table has one."""
     out = df.withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast(df.schema["n_chars"].dataType)) if "n_chars" in df.columns else out
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``source`` where there, and the other columns in one, safe from operators' own names."""
+    own = [c for c in ("doc_id", "text", "source") if c in docs.columns]
+    return docs.select(*own, F.struct(*[c for c in docs.columns if c != "text"]).alias("_caller"))
+
+
+def put_back(df: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs`` as ``set_aside`` got them, with another text."""
+    return with_text(df.select("_caller.*", text.alias("text")), F.col("text")).select(*docs.columns)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def before_each(values: Column, combine: Callable[[Column, Column], Column], start: Column) -> Column:
+    """For each element of an array all earlier ones combined, ``start`` for the first.
+
+    Growing an array copies it, so the elements are taken in parts, of about as many elements as
+    there are parts. ``combine`` must not depend on grouping nor change a value combined with ``start``.
+    """
+    none = F.struct(start.alias("now"), F.array_repeat(start, 0).alias("all"))
+
+    def scan(part: Column) -> Column:
+        return F.aggregate(part, none, lambda done, v: F.struct(combine(done["now"], v).alias("now"), F.array_append(done["all"], done["now"]).alias("all")))
+
+    def join(parts: Column) -> Column:
+        earlier = scan(F.transform(parts, lambda p: p["now"]))["all"]
+        return F.flatten(F.zip_with(parts, earlier, lambda p, before: F.transform(p["all"], lambda v: combine(before, v))))
+
+    def split(v: Column) -> Column:
+        size = F.greatest(F.lit(50), F.ceil(F.sqrt(F.size(v)))).cast("int")
+        starts = F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), size)
+        return once(F.transform(starts, lambda i: scan(F.slice(v, i, size))), join)
+
+    return once(values, split)

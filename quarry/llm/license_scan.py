@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents
+from quarry.llm.common import before_each, documents, once
 
 # Phrases that are always reported, with their labels.
 PHRASES = {
@@ -169,13 +169,16 @@ def places(text: Column, pattern: Column) -> Column:
     """First and last word (exclusive) of every match of a pattern that starts at a space."""
     pairs = F.filter(F.arrays_zip(F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))), lambda p: p["1"].isNotNull())
 
-    def append(done: Column, pair: Column) -> Column:
-        first = done["at"] + spaces(pair["0"])
-        last = first + spaces(pair["1"])
-        return F.struct(last.alias("at"), F.concat(done["all"], F.array(F.struct(first.alias("first"), last.alias("last")))).alias("all"))
+    def placed(matched: Column) -> Column:
+        before = before_each(F.transform(matched, lambda p: spaces(p["0"]) + spaces(p["1"])), add, F.lit(0))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,last:int>>").alias("all"))
-    return F.aggregate(pairs, none, append, lambda done: done["all"])
+        def place(pair: Column, at: Column) -> Column:
+            first = at + spaces(pair["0"])
+            return F.struct(first.alias("first"), (first + spaces(pair["1"])).alias("last"))
+
+        return F.zip_with(matched, before, place)
+
+    return once(pairs, placed)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -207,18 +210,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     # Sorted by start, the longest first, a detection lies inside another exactly if an
     # earlier one reaches as far.
-    def keep_outer(done: Column, d: Column) -> Column:
-        one = F.struct(d["first"].alias("first"), (-d["end"]).alias("last"), d["label"].alias("label"), d["sure"].alias("sure"))
-        return F.when(-d["end"] > done["reach"], F.struct((-d["end"]).alias("reach"), F.concat(done["all"], F.array(one)).alias("all"))).otherwise(done)
-
-    none = F.struct(F.lit(0).alias("reach"), F.array().cast("array<struct<first:int,last:int,label:string,sure:double>>").alias("all"))
+    def keep_outer(found: Column) -> Column:
+        reach = before_each(F.transform(found, lambda d: -d["end"]), F.greatest, F.lit(0))
+        outer = F.filter(F.arrays_zip(found.alias("found"), reach.alias("reach")), lambda d: -d["found"]["end"] > d["reach"])
+        return F.transform(outer, lambda d: F.struct(
+            d["found"]["first"].alias("first"), (-d["found"]["end"]).alias("last"), d["found"]["label"].alias("label"), d["found"]["sure"].alias("sure")
+        ))
+
+    none = F.array().cast("array<struct<first:int,last:int,label:string,sure:double>>")
     tried = F.filter(rules(), lambda r: F.contains(text, r["keyword"]))
     detections = F.array_sort(F.flatten(F.transform(tried, detect)))
-    kept = F.aggregate(detections, none, keep_outer, lambda done: done["all"])
+    kept = once(detections, keep_outer)
     return out.select(
         "*", F.greatest(spaces(text) - 1, F.lit(0)).cast("bigint").alias("n_words"),
         F.concat(*[phrase(words, label) for words, label in PHRASES.items()]).alias("phrases"),
-        F.when(reduce(or_, (F.contains(text, F.lit(k)) for k in sorted({k for _, k, _ in WORDINGS})), text.rlike(ANY_KEYWORD)), kept).otherwise(none["all"]).alias("licenses"),
+        F.when(reduce(or_, (F.contains(text, F.lit(k)) for k in sorted({k for _, k, _ in WORDINGS})), text.rlike(ANY_KEYWORD)), kept).otherwise(none).alias("licenses"),
     ).drop("_plain")
 
 

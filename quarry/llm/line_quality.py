@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACE, WORD, documents, with_text, word_count
+from quarry.llm.common import SPACE, WORD, documents, put_back, set_aside, word_count
 
 SENTENCE_END = r"[.!?:…。！？؟।]"
 SEPARATOR = r"[|»›>•·]"
@@ -117,9 +117,9 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that are kept, each with its cleaned text."""
     # Spark would copy the rules into a filter below the projections, once per mention of each
     # measure. It leaves filters alone that need a column which is new in every run.
-    judged = judge_lines(docs).withColumn("_row", F.monotonically_increasing_id())
+    judged = judge_lines(set_aside(docs)).withColumn("_row", F.monotonically_increasing_id())
     kept = judged.where(F.col("kept") & (F.col("_row") >= 0))
-    return with_text(kept, F.col("cleaned")).select(*docs.columns)
+    return put_back(kept, docs, F.col("cleaned"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from quarry.llm.common import documents, staged, with_text, word_count
+from quarry.llm.common import documents, put_back, set_aside, staged, word_count
 from quarry.operators.ids import assign_dense_ids
 
 
@@ -129,7 +129,7 @@ def mix(
 ) -> DataFrame:
     """Add to every document what the mix takes of it.
 
-    New columns, replacing any of the same name: ``size`` (words), ``source_size`` and
+    New columns, replacing any of the same name (``place`` too): ``size`` (words), ``source_size`` and
     ``target`` of its source, ``times`` (whole copies), ``part`` (words more, from the
     front) and ``taken`` (words in all). Null texts have no words. An empty table gives an
     empty result. The same rows give the same mix in every run.
@@ -151,7 +151,7 @@ def mix(
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them; a partly taken one ends at a word's end."""
-    mixed = mix(docs)
+    mixed = mix(set_aside(docs))
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
     cut = F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), "")
     copies = F.concat(
@@ -159,7 +159,7 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
         F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array(cut)).otherwise(F.array()),
     )
     copied = mixed.withColumn("copy", F.explode(copies))
-    return with_text(copied, F.col("copy")).select(*docs.columns)
+    return put_back(copied, docs, F.col("copy"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

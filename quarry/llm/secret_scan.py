@@ -16,11 +16,12 @@ Everything is built-in column functions.
 from __future__ import annotations
 
 from math import log
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, with_text
+from quarry.llm.common import before_each, documents, once, put_back, set_aside
 
 # Kind and pattern of the named secrets, and how long the decisive part must be.
 ASSIGNED = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -48,15 +49,17 @@ def found(text: Column, pattern: str) -> Column:
     """
     pairs = F.arrays_zip(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
 
-    def append(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["0"])
-        end = start + F.length(pair["1"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["all"], F.array(one)).alias("all"))
+    def placed(matched: Column) -> Column:
+        before = before_each(F.transform(matched, lambda p: F.length(p["0"]) + F.length(p["1"])), add, F.lit(0))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("all"))
-    matched = F.filter(pairs, lambda p: p["1"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matched, none, append, lambda done: done["all"])).otherwise(none["all"])
+        def span(pair: Column, at: Column) -> Column:
+            start = at + F.length(pair["0"])
+            return F.struct(start.alias("start"), (start + F.length(pair["1"])).alias("end"), pair["1"].alias("match"))
+
+        return F.zip_with(matched, before, span)
+
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    return F.when(text.rlike(pattern), once(F.filter(pairs, lambda p: p["1"].isNotNull()), placed)).otherwise(none)
 
 
 def normal_tail(z: Column) -> Column:
@@ -156,10 +159,23 @@ def scanned(docs: DataFrame) -> DataFrame:
     mixed = F.filter(found(text, CANDIDATE), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
 
     def test(one: Column) -> Column:
-        apart = F.filter(one["mixed"], lambda m: ~F.exists(one["base"], lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-        tested = F.transform(apart, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["match"]).alias("p")))
+        named = F.transform(one["base"], lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), F.lit(None).cast("string").alias("match")))
+        # A string lies apart if no named secret before it reaches it and it reaches none after it.
+        both = once(F.array_sort(F.concat(named, one["mixed"])), with_neighbours)
+        apart = F.filter(both, lambda m: m["all"]["match"].isNotNull() & (m["reach"] <= m["all"]["start"]) & (m["next"] >= m["all"]["end"]))
+        tested = F.transform(
+            apart, lambda m: F.struct(m["all"]["start"].alias("start"), m["all"]["end"].alias("end"), randomness(m["all"]["match"]).alias("p"))
+        )
         return F.struct(one["base"].alias("base"), tested.alias("candidates"))
 
+    def with_neighbours(spans: Column) -> Column:
+        far = F.lit(2**31 - 1)
+        ends = F.transform(spans, lambda s: F.when(s["match"].isNull(), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["match"].isNull(), s["start"]).otherwise(far))
+        return F.arrays_zip(
+            spans.alias("all"), before_each(ends, F.greatest, F.lit(0)).alias("reach"), F.reverse(before_each(starts, F.least, far)).alias("next")
+        )
+
     # Within a function over an array, an element is computed once, however often it is named.
     both = F.array(F.struct(F.array_sort(base).alias("base"), mixed.alias("mixed")))
     out = docs.withColumn("_scan", F.element_at(F.transform(both, test), 1))
@@ -226,8 +242,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     none = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("secrets", none, cut, lambda d: F.concat(d["out"], F.substring(F.col("text"), d["at"] + 1, F.length("text"))))
-    marked = scan_secrets(docs)
-    return with_text(marked, F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    marked = scan_secrets(set_aside(docs))
+    return put_back(marked, docs, F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
 
 
 def described(spans: Column) -> Column:
