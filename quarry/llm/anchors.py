@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import staged
+
 # Stands for a null id, which counts as larger than any other.
 NO_ID = 2**63 - 1
 CHUNK = 1 << 20  # bytes of text handled at a time
@@ -160,7 +162,8 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")
     )
-    keys = shared_anchors(texts, method).groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    # Written out, so that the much larger table of all anchors need not be kept.
+    keys = staged(shared_anchors(texts, method), "anchors").groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
