@@ -216,7 +216,8 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
     pieces = hashed.mapInPandas(gathered, PIECES)
     dealt = pieces.repartition(F.when(F.col("piece").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("key")))
     spans = dealt.sortWithinPartitions("key").mapInPandas(searched, "doc bigint, text_hash bigint, start int, count int")
-    return texts, spans.groupBy("doc").agg(F.collect_list(F.struct("text_hash", "start", "count")).alias("spans"))
+    # A document's runs lie in many tasks, few in each, so lists of them are made after the shuffle only.
+    return texts, spans.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("text_hash", "start", "count")).alias("spans"))
 
 
 def covered(spans, text_hash: int, size: int, window: int) -> np.ndarray:
