@@ -2,8 +2,10 @@
 
 A line fails if it is navigation (links separated by bars), boilerplate (largely stock
 phrases of web pages) or not prose by its punctuation (no sentence end, or strewn with
-symbols). A long line may hold a few separators or stock phrases, as articles do. What
-remains is the cleaned text. Everything is built-in column functions.
+symbols). A long line may hold a few separators or stock phrases, as articles do. Text wrapped
+at a fixed width ends its lines in mid-sentence, so a line of some words passes where its
+paragraph has a sentence end, and scripts that mark none need none. What remains is the
+cleaned text. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -14,9 +16,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACE, WORD, documents, put_back, set_aside, word_count
+from quarry.llm.common import SPACE, WORD, documents, once, put_back, set_aside, word_count
 
 SENTENCE_END = r"[.!?:…。！？؟।]"
+# Scripts that end sentences with a space or with marks of their own.
+UNMARKED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+PARAGRAPH_END = r"\n(?=[\x20\x09\x0B-\x0D]*\n)"
+WRAPPED_WORDS = 6  # A shorter line without a sentence end is a heading, a menu entry or a list.
 SEPARATOR = r"[|»›>•·]"
 NAVIGATION = rf"(?:{SEPARATOR}.*){{3}}"
 QUOTED = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
@@ -57,11 +63,15 @@ def is_navigation(line: Column) -> Column:
 
 def good_lines(text: Column, symbol_share: float) -> Column:
     """The lines that pass every rule; blank lines do."""
-    def well_formed(line: Column) -> Column:
-        prose = line.rlike(SENTENCE_END) & (symbols(line) <= symbol_share * F.length(line))
+    def well_formed(line: Column, sentences: Column) -> Column:
+        wrapped = sentences & (word_count(line) >= WRAPPED_WORDS)
+        prose = (line.rlike(SENTENCE_END) | wrapped | line.rlike(UNMARKED)) & (symbols(line) <= symbol_share * F.length(line))
         return ~line.rlike(r"[^\x20\x09-\x0D]") | (prose & ~is_navigation(line))
 
-    formed = F.filter(F.split(text, "\n"), well_formed)
+    def formed_lines(paragraph: Column) -> Column:
+        return once(paragraph.rlike(SENTENCE_END), lambda s: F.filter(F.split(paragraph, "\n"), lambda line: well_formed(line, s)))
+
+    formed = F.flatten(F.transform(F.split(text, PARAGRAPH_END), formed_lines))
     # Most texts hold no stock phrase at all, which saves the search line by line.
     return F.when(has_stock_phrase(text), F.filter(formed, lambda line: ~is_boilerplate(line))).otherwise(formed)
 
