@@ -27,7 +27,8 @@ NO_ID = 2**63 - 1
 CHUNK = 1 << 20  # bytes of text handled at a time
 # Bits of an anchor's hash that name it. Two anchors with one name cost time, not exactness.
 KEY_BITS = (1 << 48) - 1
-PIECES = "key bigint, doc bigint, text_hash bigint, start int, count int, lead int, piece binary"
+# ``tag`` holds an anchor's name and, in its last 16 bits, ``lead``; ``run`` holds ``start`` and ``count``.
+PIECES = "tag bigint, doc bigint, text_hash bigint, run bigint, piece binary"
 
 
 class Symbols(NamedTuple):
@@ -115,6 +116,17 @@ def joined_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return runs.iloc[first].assign(count=np.add.reduceat(count, first))
 
 
+def packed(p: pd.DataFrame) -> pd.DataFrame:
+    """Pieces as they are shuffled: there are very many, and every column costs disk."""
+    tag, run = p["key"].to_numpy() << 16 | p["lead"].to_numpy(), p["start"].to_numpy() << 32 | p["count"].to_numpy()
+    return pd.DataFrame({"tag": tag, "doc": p["doc"], "text_hash": p["text_hash"], "run": run, "piece": p["piece"]})
+
+
+def unpacked(p: pd.DataFrame) -> pd.DataFrame:
+    tag, run = p["tag"].to_numpy(), p["run"].to_numpy()
+    return p.assign(key=tag >> 16, lead=tag & 0xFFFF, start=run >> 32, count=run & 0xFFFFFFFF)
+
+
 def shared_anchors(texts: DataFrame, method: Method) -> DataFrame:
     """``(doc, key)`` for the anchors that at least two documents have."""
 
@@ -190,13 +202,13 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
             pieces = pd.concat(parts)
             # Pieces that a smaller document of the batch has whole are done.
             done = (pieces["doc"] > pieces.groupby("piece", sort=False)["doc"].transform("min")).to_numpy()
-            yield pieces[~done].drop_duplicates(["doc", "text_hash", "start"])
+            yield packed(pieces[~done].drop_duplicates(["doc", "text_hash", "start"]))
             if done.any():
-                yield joined_runs(pieces[done]).assign(piece=None)
+                yield packed(joined_runs(pieces[done]).assign(piece=None))
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, held = ["doc", "text_hash", "start", "count"], None
-        for batch in batches:
+        for batch in map(unpacked, batches):
             yield batch.loc[batch["piece"].isna(), out]
             rows = batch[batch["piece"].notna()]
             held = rows if held is None else pd.concat([held, rows], ignore_index=True)
@@ -214,8 +226,8 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
 
     hashed = texts.join(keys, "doc").select("doc", F.xxhash64("text").alias("text_hash"), "text", "keys")
     pieces = hashed.mapInPandas(gathered, PIECES)
-    dealt = pieces.repartition(F.when(F.col("piece").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("key")))
-    spans = dealt.sortWithinPartitions("key").mapInPandas(searched, "doc bigint, text_hash bigint, start int, count int")
+    dealt = pieces.repartition(F.when(F.col("piece").isNull(), F.xxhash64("doc", "run")).otherwise(F.shiftright("tag", 16)))
+    spans = dealt.sortWithinPartitions("tag").mapInPandas(searched, "doc bigint, text_hash bigint, start int, count int")
     # A document's runs lie in many tasks, few in each, so lists of them are made after the shuffle only.
     return texts, spans.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("text_hash", "start", "count")).alias("spans"))
 
