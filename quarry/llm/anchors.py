@@ -12,6 +12,7 @@ further count, and of equal pieces of text only the one with the smallest id is
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -177,11 +178,15 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
     # Written out, so that the much larger table of all anchors need not be kept.
     keys = staged(shared_anchors(texts, method), "anchors").groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
+    def compressed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[zlib.compress(t.encode(), 1) for t in batch["text"]])
+
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
             docs, hashes, wanted = batch["doc"].to_numpy(), batch["text_hash"].to_numpy(), batch["keys"].to_numpy()
             parts = []
-            for first, some in chunks([t.encode() for t in batch["text"]]):
+            for first, some in chunks([zlib.decompress(t) for t in batch["text"]]):
                 s = method.read(some)
                 key, doc, start, count, lead = anchor_runs(s, method.window, method.gram)
                 # One number stands for a document's place in the chunk and an anchor.
@@ -224,10 +229,13 @@ def repeated_windows(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFr
         found = pieces.iloc[row]
         return found.assign(start=found["start"].to_numpy() + first, count=count)[out]
 
-    hashed = texts.join(keys, "doc").select("doc", F.xxhash64("text").alias("text_hash"), "text", "keys")
-    pieces = hashed.mapInPandas(gathered, PIECES)
+    # The texts stay on disk until all pieces are written too, so they are shuffled compressed.
+    small = texts.select("doc", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(compressed, "doc bigint, text_hash bigint, text binary")
+    pieces = small.join(keys, "doc").mapInPandas(gathered, PIECES)
     dealt = pieces.repartition(F.when(F.col("piece").isNull(), F.xxhash64("doc", "run")).otherwise(F.shiftright("tag", 16)))
-    spans = dealt.sortWithinPartitions("tag").mapInPandas(searched, "doc bigint, text_hash bigint, start int, count int")
+    found = dealt.sortWithinPartitions("tag").mapInPandas(searched, "doc bigint, text_hash bigint, start int, count int")
+    # Written out, so that the pieces are gone before runs and texts are shuffled.
+    spans = staged(found, "repeats")
     # A document's runs lie in many tasks, few in each, so lists of them are made after the shuffle only.
     return texts, spans.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("text_hash", "start", "count")).alias("spans"))
 
