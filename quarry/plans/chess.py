@@ -397,14 +397,13 @@ def continue_games_load(spark: SparkSession, data_dir: str, folder: str | None =
     )
 
 
-def game_moves(games: DataFrame) -> DataFrame:
-    """One row per half-move of every game: ``game_url``, ``ply`` from 1 and ``move`` as written.
+def moves_in(pgn: Column) -> Column:
+    """The half-moves of a game's text as written, in order.
 
     Tag lines, comments in braces, variations in parentheses, ``$`` notes, move numbers and
-    results are left out. Of a game stored with several texts the smallest counts.
+    results are left out.
     """
-    texts = games.where(F.col("game_url").isNotNull()).groupBy("game_url").agg(F.min("pgn").alias("pgn"))
-    body = F.regexp_replace("pgn", r"^(\s*\[[^\n]*(\n|$))+", "")
+    body = F.regexp_replace(pgn, r"^(\s*\[[^\n]*(\n|$))+", "")
     plain = F.regexp_replace(F.regexp_replace(body, r"\{[^}]*\}", " "), r"([()])", " $1 ")
     words = F.filter(F.split(plain, r"\s+"), lambda w: w != "")
 
@@ -415,11 +414,19 @@ def game_moves(games: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("words"))
     main_line = F.when(F.contains(plain, F.lit("(")), F.aggregate(words, start, outside, lambda done: done["words"])).otherwise(words)
-    moves = F.filter(
+    return F.filter(
         F.transform(main_line, lambda w: F.regexp_replace(w, r"^[0-9]+\.+", "")),
         lambda w: (w != "") & ~w.startswith("$") & ~w.isin("1-0", "0-1", "1/2-1/2", "*"),
     )
-    return texts.select("game_url", F.posexplode(moves).alias("place", "move")).select(
+
+
+def game_moves(games: DataFrame) -> DataFrame:
+    """One row per half-move of every game: ``game_url``, ``ply`` from 1 and ``move`` (see ``moves_in``).
+
+    Of a game stored with several texts the smallest counts.
+    """
+    texts = games.where(F.col("game_url").isNotNull()).groupBy("game_url").agg(F.min("pgn").alias("pgn"))
+    return texts.select("game_url", F.posexplode(moves_in(F.col("pgn"))).alias("place", "move")).select(
         "game_url", (F.col("place") + 1).alias("ply"), "move"
     )
 
@@ -429,6 +436,38 @@ def chess_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_moves(ingest_chess_games(spark, data_dir))
 
 
+def opening_tree(games: DataFrame) -> DataFrame:
+    """Every line of first moves that at least two games share, with those games' results.
+
+    Only games by the standard rules count, each once. Lines are counted by two hashes of
+    their moves, 16 bytes however long they are; only shared ones are then written out, from
+    one of their games.
+    """
+    texts = games.where("game_url IS NOT NULL AND pgn IS NOT NULL").groupBy("game_url").agg(
+        F.min(F.struct("pgn", "rules", "white_result", "black_result")).alias("game")
+    )
+    played = texts.where("game.rules = 'chess'").select(
+        "game_url", moves_in(F.col("game.pgn")).alias("moves"),
+        *[F.coalesce(F.col(f"game.{side}_result") == "win", F.lit(False)).alias(f"{side}_won") for side in ("white", "black")],
+    ).where(F.size("moves") > 0)
+    first = lambda n: F.slice("moves", 1, n)
+    marks = F.transform(
+        F.sequence(F.lit(1), F.size("moves")),
+        lambda n: F.struct(n.alias("ply"), F.xxhash64(first(n)).alias("mark"), F.xxhash64(F.lit("second"), first(n)).alias("other")),
+    )
+    lines = played.select("game_url", "white_won", "black_won", F.inline(marks)).groupBy("ply", "mark", "other").agg(
+        F.count("*").alias("games"), F.count_if("white_won").alias("white_wins"), F.count_if("black_won").alias("black_wins"),
+        F.min("game_url").alias("game_url"),
+    )
+    return lines.where("games > 1").join(played.select("game_url", "moves"), "game_url").select(
+        F.array_join(first(F.col("ply")), " ").alias("line"), "ply", "games", "white_wins", "black_wins"
+    )
+
+
+def chess_opening_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return opening_tree(ingest_chess_games(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profiles and status
 
 

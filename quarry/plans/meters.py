@@ -75,6 +75,66 @@ def load_profile(aligned: DataFrame) -> DataFrame:
     return sums.select("meter_id", "hour", "slots", *map(mean, CHANNELS))
 
 
+def _kept_in(level: Column, capacity: Column) -> Column:
+    return F.greatest(F.lit(0).cast("bigint"), F.least(capacity, level))
+
+
+def battery_savings_by_month(aligned: DataFrame, capacity_wh: int = 1000) -> DataFrame:
+    """What a battery of ``capacity_wh`` saves each meter per month, by replaying its readings in order.
+
+    Surplus charges the battery, need discharges it; only what is left is exported or imported.
+    ``stored_wh`` is its level after the month. Rows without production or consumption are left out.
+
+    The level after a month is the level before it, moved by a fixed amount and kept within two
+    bounds. So all months are first summed up side by side, then a short walk over each meter's
+    months gives every month its starting level, and all months are replayed side by side.
+    """
+    full = F.lit(capacity_wh * SLOTS_PER_HOUR).cast("bigint")  # in watt slots, which are whole numbers
+    zero = F.lit(0).cast("bigint")
+    surplus = (F.col("production").cast("bigint") - F.col("consumption")).alias("surplus")
+    known = aligned.where("production IS NOT NULL AND consumption IS NOT NULL")
+    months = known.groupBy("meter_id", F.trunc("ts", "month").alias("month")).agg(
+        F.array_sort(F.collect_list(F.struct("ts", surplus))).alias("slots")
+    )
+
+    def moved(by: Column, slot: Column) -> Column:
+        ends = {end: _kept_in(by[end] + slot["surplus"], full).alias(end) for end in ("low", "high")}
+        return F.struct((by["move"] + slot["surplus"]).alias("move"), ends["low"], ends["high"])
+
+    still = F.struct(zero.alias("move"), zero.alias("low"), full.alias("high"))
+    effects = months.select("meter_id", "month", F.aggregate("slots", still, moved).alias("effect"))
+
+    def walked(done: Column, month: Column) -> Column:
+        effect = month["effect"]
+        after = F.greatest(effect["low"], F.least(effect["high"], done["level"] + effect["move"]))
+        start = F.struct(month["month"].alias("month"), done["level"].alias("start"))
+        return F.struct(after.alias("level"), F.array_append(done["starts"], start).alias("starts"))
+
+    empty = F.struct(zero.alias("level"), F.array().cast("array<struct<month: date, start: bigint>>").alias("starts"))
+    in_order = effects.groupBy("meter_id").agg(F.array_sort(F.collect_list(F.struct("month", "effect"))).alias("months"))
+    starts = in_order.select("meter_id", F.inline(F.aggregate("months", empty, walked, lambda done: done["starts"])))
+
+    def replayed(done: Column, slot: Column) -> Column:
+        wanted = done["level"] + slot["surplus"]
+        return F.struct(
+            _kept_in(wanted, full).alias("level"),
+            (done["import"] + F.greatest(zero, -slot["surplus"])).alias("import"),
+            (done["export"] + F.greatest(zero, slot["surplus"])).alias("export"),
+            (done["battery_import"] + F.greatest(zero, -wanted)).alias("battery_import"),
+            (done["battery_export"] + F.greatest(zero, wanted - full)).alias("battery_export"),
+        )
+
+    sums = ("import", "export", "battery_import", "battery_export")
+    before = F.struct(F.col("start").alias("level"), *[zero.alias(c) for c in sums])
+    replay = months.join(starts, ["meter_id", "month"]).select("meter_id", "month", F.aggregate("slots", before, replayed).alias("r"))
+    wh = lambda c: F.round(F.col(f"r.{c}").cast("decimal(30,0)") / SLOTS_PER_HOUR, 3).cast("decimal(20,3)")
+    return replay.select("meter_id", "month", *[wh(c).alias(f"{c}_wh") for c in sums], wh("level").alias("stored_wh"))
+
+
+def battery_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return battery_savings_by_month(meter_alignment(spark, data_dir))
+
+
 METER_ALIGNMENT_SQL = """
 SELECT meter_id, ts,
        max(reading) FILTER (WHERE channel = 'consumption') AS consumption,

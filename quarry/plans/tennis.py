@@ -19,6 +19,7 @@ from quarry.operators.columns import filter_pair, replace_columns, select_by_pat
 from quarry.operators.aggregates import month_day, pivot_counts, seasonal_order, union_distinct, year_spine
 from quarry.operators.graphs import link_ranks
 from quarry.operators.ids import assign_dense_ids
+from quarry.operators.name_index import NameIndex
 from quarry.operators.quality import (
     AcceptedValues,
     ColumnType,
@@ -244,6 +245,17 @@ def search_registered_players(spark: SparkSession, data_dir: str, term: str = SE
     )
 
 
+def surnames_in_match_names(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """For every surname in the register, the names in match files that contain it, to link the two.
+
+    The names are looked up in an index kept in ``folder``, to which each run adds new ones.
+    """
+    index = NameIndex(spark, folder or run_folder(spark, "name-index"))
+    index.add(all_player_names(spark, data_dir))
+    surnames = read_table(spark, data_dir, "tennis_players").where("name_last != ''").select(F.col("name_last").alias("term"))
+    return index.search_all(surnames).withColumnRenamed("term", "surname")
+
+
 def most_common_full_name(register: DataFrame) -> str | None:
     """The full name held by most register entries (ties: smallest name)."""
     row = (
@@ -712,3 +724,10 @@ SELECT CAST(year(tourney_date) AS INTEGER) AS year, count(DISTINCT player_id) AS
        CAST(sum(won) AS BIGINT) AS matches
 FROM roles GROUP BY 1
 """)
+
+SURNAMES_IN_MATCH_NAMES_SQL = """
+WITH names AS (SELECT winner_name AS player FROM tennis_matches UNION SELECT loser_name FROM tennis_matches)
+SELECT DISTINCT name_last AS surname, player
+FROM tennis_players JOIN names ON lower(player) LIKE '%' || lower(name_last) || '%'
+WHERE name_last <> ''
+"""
