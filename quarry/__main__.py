@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quarry.plans import chess, flowers, irradiance, meters, solar, tariffs, tennis, weather
+from quarry.plans import chess, flowers, forecast, irradiance, meters, solar, tariffs, tennis, weather
 from quarry.streaming import jobs as streaming_jobs
 
-MODULES = (solar, tariffs, meters, irradiance, tennis, chess, weather, flowers, streaming_jobs)
+MODULES = (solar, forecast, tariffs, meters, irradiance, tennis, chess, weather, flowers, streaming_jobs)
 
 
 def available_jobs() -> dict:
