@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from quarry.functions import validate_month
 from quarry.operators.joins import join_asof
 from quarry.operators.nested import explode_records, is_json_object
-from quarry.sinks import append_rows, create_table, read_back, replace_table, table_exists
+from quarry.sinks import append_rows, read_back, replace_table, table_exists
 from quarry.sinks.once import OnceTable
 from quarry.sources import read_table
 from quarry.workspace import run_concurrently, run_folder
@@ -174,12 +174,13 @@ def fetch_manifest(archives: DataFrame, profile_url: str, status_url: str, archi
 
 
 def fetch_responses(manifest: DataFrame, fetcher, path: str, partitions: int | None = None) -> DataFrame:
-    """Fetch the manifest in parallel, once, into a new table at ``path``; return its rows."""
-    from quarry.sources.fetch import fetch_documents
+    """Fetch what the table at ``path`` lacks of the manifest, in parallel; return the manifest's rows.
 
-    fetched = fetch_documents(manifest, "url", fetcher, partitions)
-    create_table(fetched, path)
-    return manifest.join(read_back(manifest.sparkSession, path), "url").select(
+    A fetch that was cut off is continued by the same call.
+    """
+    from quarry.sources.fetch import fetch_into
+
+    return manifest.join(fetch_into(manifest, "url", fetcher, path, partitions), "url").select(
         "url", "endpoint", "username", "fetched_at", "http_status", "body"
     )
 

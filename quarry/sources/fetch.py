@@ -3,18 +3,21 @@
 A manifest of keys is spread over tasks and each task fetches its keys with a
 pluggable ``fetcher``; responses come back as rows ``(url, http_status, body,
 fetched_at)`` and should be landed once (written) before any parsing, because Spark
-may rerun a task and every action would fetch again.
+may rerun a task and every action would fetch again. ``fetch_into`` lands them as they
+come, so that a lost task or a stopped job continues where it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import re
 import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -71,6 +74,13 @@ def url_key(url: str) -> str:
     return hashlib.sha256(url.encode("utf-8")).hexdigest()
 
 
+def open_store(folder: str):
+    """The Arrow file system of a folder given by path or URI, and the folder's path there."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri("file://" + folder[5:] if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+
+
 class FolderFetcher:
     """Serve documents landed as text under ``<root>/key=<sha256 of url>/``; 404 if absent.
 
@@ -84,8 +94,7 @@ class FolderFetcher:
     def __call__(self, url: str) -> tuple[int, str | None]:
         from pyarrow import fs
 
-        root = "file://" + self.root[5:] if self.root.startswith("file:/") and not self.root.startswith("file://") else self.root
-        store, folder = fs.FileSystem.from_uri(root)
+        store, folder = open_store(self.root)
         landed = store.get_file_info(fs.FileSelector(f"{folder}/key={url_key(url)}", allow_not_found=True, recursive=True))
         files = sorted(f.path for f in landed if f.path.endswith(".txt"))
         if not files:
@@ -98,6 +107,12 @@ class FolderFetcher:
         return int(status[1]) if status else 200, "".join(parts).removesuffix("\n") or None
 
 
+def answer(fetcher: Fetcher, url: str) -> tuple[str, int, str | None, dt.datetime]:
+    """Fetch one document, as a row of ``RESPONSE_SCHEMA``."""
+    status, body = fetcher(url)
+    return url, int(status), body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def fetch_documents(manifest: DataFrame, url_col: str, fetcher: Fetcher, partitions: int | None = None) -> DataFrame:
     """Fetch ``url_col`` of every manifest row once; ``partitions`` fetch side by side, by default one per core."""
     # The fetch code travels with the task, so executors need not have this package installed.
@@ -107,11 +122,46 @@ def fetch_documents(manifest: DataFrame, url_col: str, fetcher: Fetcher, partiti
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for url in batch["url"]:
-                status, body = fetcher(url)
-                fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                rows.append((url, int(status), body, fetched_at))
-            yield pd.DataFrame(rows, columns=["url", "http_status", "body", "fetched_at"])
+            yield pd.DataFrame([answer(fetcher, url) for url in batch["url"]], columns=["url", "http_status", "body", "fetched_at"])
 
     return keys.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def fetch_into(
+    manifest: DataFrame, url_col: str, fetcher: Fetcher, folder: str, partitions: int | None = None, together: int = 50
+) -> DataFrame:
+    """Fetch every URL of the manifest that ``folder`` lacks, and return all rows stored there.
+
+    ``together`` documents at a time are written to a file named after their URLs. A task that
+    Spark runs again gets the same URLs in the same order and passes over the files that are
+    there, so it fetches at most ``together`` documents twice. A later call asks for URLs without a row only.
+    Null URLs are left out. One job at a time writes to a folder.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark = manifest.sparkSession
+    store, root = open_store(folder)
+    store.create_dir(root)
+    keys = manifest.select(F.col(url_col).alias("url")).dropna().distinct()
+    keys = keys.join(spark.read.schema(RESPONSE_SCHEMA).parquet(folder).select("url"), "url", "left_anti")
+    dealt = keys.repartition(partitions or spark.sparkContext.defaultParallelism, "url").sortWithinPartitions("url")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+
+        store, root = open_store(folder)
+        columns = {"url": pa.string(), "http_status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us")}
+        urls = itertools.chain.from_iterable(batch["url"] for batch in batches)
+        while some := list(itertools.islice(urls, together)):
+            name = url_key("\n".join(some))
+            if store.get_file_info(f"{root}/{name}.parquet").type == fs.FileType.NotFound:
+                rows = zip(*[answer(fetcher, url) for url in some])
+                table = pa.table({c: pa.array(values, kind) for (c, kind), values in zip(columns.items(), rows)})
+                # Spark doesn't read names with an underscore in front, so a file counts when it is whole.
+                unfinished = f"{root}/_{name}-{uuid.uuid4().hex}"
+                parquet.write_table(table, unfinished, filesystem=store)
+                store.move(unfinished, f"{root}/{name}.parquet")
+            yield pd.DataFrame({"documents": [len(some)]})
+
+    dealt.mapInPandas(run, "documents int").agg(F.sum("documents")).collect()
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(folder)
