chess_opening_tree: count a game's lines only until it has left all others

Symptom: chess_opening_tree shuffled 189 MB and read 207 MB over 0.013 GB of input.
Evidence: 127 MB of it were 3.6 million first moves, one row for every length of every game, of which only 8,513 were shared lines.
Fix: Each game is first tried at 1, 2, 4, 8 … moves; from the first of these lines that no other game begins with, nothing of it is counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 390 s, shuffle 2.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 538 -> 169 MB; at 6 GB of input CPU 3786 -> 1252 s, shuffle 12.13 -> 3.12 GB, spill 7.81 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 163 -> 19 s, peak JVM execution memory of a task 1715 -> 298 MB; with hot keys, at 1 GB of input CPU 867 -> 399 s, shuffle 2.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 538 -> 169 MB.

@@ -437,12 +437,26 @@ def chess_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_moves(ingest_chess_games(spark, data_dir))
 
 
+def parting_moves(played: DataFrame) -> DataFrame:
+    """Where games part from all others: the first of 1, 2, 4, 8 … ``moves`` with which only that ``game_url`` begins.
+
+    Games without such a number are left out. Each game gives a few short rows, however long it is.
+    """
+    doubled = F.filter(F.transform("moves", lambda _, i: i + 1), lambda n: n.bitwiseAND(n - 1) == 0)
+    # Lines with the same hash count as shared, so the answer can only come too late, never too early.
+    tried = F.transform(doubled, lambda n: F.struct(n.alias("ply"), F.xxhash64(F.slice("moves", 1, n)).alias("mark")))
+    begun = played.select("game_url", F.inline(tried)).groupBy("mark").agg(
+        F.count("*").alias("games"), F.min("ply").alias("ply"), F.min("game_url").alias("game_url")
+    )
+    return begun.where("games = 1").groupBy("game_url").agg(F.min("ply").alias("parted"))
+
+
 def opening_tree(games: DataFrame) -> DataFrame:
     """Every line of first moves that at least two games share, with those games' results.
 
-    Only games by the standard rules count, each once. Lines are counted by two hashes of
-    their moves, 16 bytes however long they are; only shared ones are then written out, from
-    one of their games.
+    Only games by the standard rules count, each once, and only up to where they have parted
+    from all others. Lines are counted by two hashes of their moves, 16 bytes however long
+    they are; only shared ones are then written out, from one of their games.
     """
     texts = games.where("game_url IS NOT NULL AND pgn IS NOT NULL").groupBy("game_url").agg(
         F.min(F.struct("pgn", "rules", "white_result", "black_result")).alias("game")
@@ -450,13 +464,15 @@ def opening_tree(games: DataFrame) -> DataFrame:
     played = texts.where("game.rules = 'chess'").select(
         "game_url", moves_in(F.col("game.pgn")).alias("moves"),
         *[F.coalesce(F.col(f"game.{side}_result") == "win", F.lit(False)).alias(f"{side}_won") for side in ("white", "black")],
-    ).where(F.size("moves") > 0)
+    )
     first = lambda n: F.slice("moves", 1, n)
+    plies = F.transform("moves", lambda _, i: i + 1)
     marks = F.transform(
-        F.sequence(F.lit(1), F.size("moves")),
+        F.filter(plies, lambda n: F.col("parted").isNull() | (n < F.col("parted"))),
         lambda n: F.struct(n.alias("ply"), F.xxhash64(first(n)).alias("mark"), F.xxhash64(F.lit("second"), first(n)).alias("other")),
     )
-    lines = played.select("game_url", "white_won", "black_won", F.inline(marks)).groupBy("ply", "mark", "other").agg(
+    together = played.join(parting_moves(played), "game_url", "left")
+    lines = together.select("game_url", "white_won", "black_won", F.inline(marks)).groupBy("ply", "mark", "other").agg(
         F.count("*").alias("games"), F.count_if("white_won").alias("white_wins"), F.count_if("black_won").alias("black_wins"),
         F.min("game_url").alias("game_url"),
     )

@@ -78,3 +78,22 @@ def test_opening_tree_of_odd_games(spark):
     ]
     games = spark.createDataFrame(rows, "game_url string, pgn string, rules string, white_result string, black_result string")
     assert sorted(map(tuple, chess.opening_tree(games).collect())) == [("e4", 1, 2, 1, 1), ("e4 e5", 2, 2, 1, 1)]
+
+
+def test_opening_tree_of_games_that_part_anywhere(spark):
+    # Made-up games of two different moves: repeated, begun by others, or parting at any length.
+    rng = random.Random(5)
+    played = [[rng.choice(["e4", "d4"]) for _ in range(rng.randint(0, 12))] for _ in range(60)]
+    played += [played[0] + ["a3"] * 20] * 2 + [["h4"] * 9 + ["a3"] * n for n in (0, 7, 8)]
+    rows = [(str(i), " ".join([*moves, "1-0"]), "chess", "win", "resigned") for i, moves in enumerate(played)]
+    games = spark.createDataFrame(rows, "game_url string, pgn string, rules string, white_result string, black_result string")
+    found = chess.opening_tree(games).collect()
+    want = lines([(moves, "win", "resigned") for moves in played])
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def test_moves_after_a_game_has_parted_are_not_counted(spark):
+    # Made-up games: two go together for five moves, one for none, two to the end.
+    rows = [("a", list("abcde") + ["x"] * 200), ("b", list("abcde") + ["y"] * 200), ("c", ["z"] * 200), ("d", list("stuv")), ("e", list("stuv")), ("f", [])]
+    played = spark.createDataFrame(rows, "game_url string, moves array<string>")
+    assert sorted(map(tuple, chess.parting_moves(played).collect())) == [("a", 8), ("b", 8), ("c", 1)]
