chess_opening_tree: shuffle response bodies once while loading games

Symptom: Loading games for chess_opening_tree still wrote 69 MB and read 105 MB of shuffles over 0.013 GB of input.
Evidence: 21 MB were response bodies on their second shuffle by URL: the latest response of a URL carried a copy of the URL, which Spark did not take for the grouped column.
Fix: The latest response keeps the grouped URL itself, so the join with the listed archives finds the rows where they are. All queries that load games share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 390 s, shuffle 2.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 538 -> 169 MB; at 6 GB of input CPU 3786 -> 1252 s, shuffle 12.13 -> 3.12 GB, spill 7.81 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 163 -> 19 s, peak JVM execution memory of a task 1715 -> 298 MB; with hot keys, at 1 GB of input CPU 867 -> 399 s, shuffle 2.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 538 -> 169 MB.

@@ -144,12 +144,13 @@ def latest_manifest(archives: DataFrame, start: str | None = None, end: str | No
 
 def latest_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """The latest response (by ``fetched_at``) per URL for one endpoint."""
-    cols = ["url", "username", "fetched_at", "http_status", "body"]
+    cols = ["username", "fetched_at", "http_status", "body"]
+    # With the grouped URL itself, joins by URL find the rows dealt out as they need them.
     return (
         responses.where(F.col("endpoint") == endpoint)
         .groupBy("url")
         .agg(F.max_by(F.struct(*cols), "fetched_at").alias("_r"))
-        .select("_r.*")
+        .select("url", "_r.*")
     )
 
 

@@ -141,3 +141,22 @@ def test_activity_load_checks_bounds_before_writing_anything(spark, inputs, tmp_
     with pytest.raises(ValueError):
         chess.ingest_activity(archives, responses, tmp_dir, start="2022/1")
     assert os.listdir(tmp_dir) == []
+
+
+def test_latest_responses_are_dealt_out_by_url_once(spark, inputs):
+    archives, responses = inputs
+    wanted = chess.listed_archives(archives).select(F.col("archive_url").alias("url")).hint("merge")
+    joined = wanted.join(chess.latest_responses(responses, "games"), "url", "left")
+    # One exchange for the listed archives and one for the responses.
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    latest = {r.url: (r.fetched_at, r.http_status) for r in joined.collect()}
+    t = dt.datetime(2024, 1, 1)
+    assert latest == {BASE + "2022/01": (t, 200), BASE + "2022/02": (t + dt.timedelta(hours=1), 200), BASE + "2022/03": (t, 200)}
+
+
+def test_a_response_without_a_fetch_time_is_no_response(spark, inputs, tmp_dir):
+    archives, responses = inputs
+    untimed = responses.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    store = chess.GamesStore(spark, tmp_dir)
+    assert chess.ingest_games(archives, untimed, store).count() == 0
+    assert {r.reason for r in spark.read.parquet(store.quarantine).collect()} == {"no response"}
