op10_license_scan: try only licence rules whose own words are in the text

Symptom: op10_license_scan took 997 CPU seconds a GB over 0.51 GB of documents.
Evidence: In 51,282 documents, 7,567 went on to the rules, most for the common word "mit" alone; with keywords such as "c" or "licen", texts that speak of licences then had about 180 of 319 patterns searched.
Fix: Every rule now has the words its pattern cannot do without, such as "gnu general public licen" or an identifier, and one round of searches sets aside the texts that hold none of them. The patterns are unchanged.
Effect: at 0.6 GB of input CPU 642 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5557 -> 2025 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 124 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 254 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,6 @@
 """Finding licence notices with ordered signature rules.
 
-A text is first reduced to lower-case words joined by single spaces. A keyword decides
+A text is first reduced to lower-case words joined by single spaces. Keywords decide
 whether a rule's pattern is tried at all. Where detections overlap, one that lies inside
 another is dropped, and of equal ones the rule with the higher priority stays. Everything
 is built-in column functions.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from operator import add, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,55 +25,55 @@ PHRASES = {
 }
 
 # Label; how the licence is called in running text; its short identifier as words; a keyword
-# that both hold, or "licen" where they share none.
+# that every such name holds.
 LICENSES = [
-    ("mit", "mit( x11)? licen[cs]e", "mit", "mit"),
-    ("apache-1.1", "apache (software )?licen[cs]e( version)? 1 1", "apache 1 1", "apache"),
-    ("apache-2", "apache (software )?licen[cs]e( version)? 2( 0)?", "apache 2 0", "apache"),
-    ("gpl-1", "gnu general public licen[cs]e( version| v)? ?1", "gpl 1 0", "licen"),
-    ("gpl-2", "gnu general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?2", "gpl 2 0", "licen"),
-    ("gpl-3", "gnu general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?3", "gpl 3 0", "licen"),
-    ("lgpl-2.0", "gnu library general public licen[cs]e( version| v)? ?2", "lgpl 2 0", "licen"),
-    ("lgpl-2.1", "gnu lesser general public licen[cs]e( version| v)? ?2 1", "lgpl 2 1", "licen"),
-    ("lgpl-3", "gnu lesser general public licen[cs]e( version| v)? ?3", "lgpl 3 0", "licen"),
-    ("agpl-3", "gnu affero general public licen[cs]e( version| v)? ?3", "agpl 3 0", "licen"),
-    ("gfdl", "gnu free documentation licen[cs]e", "gfdl 1 [123]", "licen"),
+    ("mit", "mit( x11)? licen[cs]e", "mit", " mit"),
+    ("apache-1.1", "apache (software )?licen[cs]e( version)? 1 1", "apache 1 1", " apache"),
+    ("apache-2", "apache (software )?licen[cs]e( version)? 2( 0)?", "apache 2 0", " apache"),
+    ("gpl-1", "gnu general public licen[cs]e( version| v)? ?1", "gpl 1 0", " gnu general public licen"),
+    ("gpl-2", "gnu general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?2", "gpl 2 0", " gnu general public licen"),
+    ("gpl-3", "gnu general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?3", "gpl 3 0", " gnu general public licen"),
+    ("lgpl-2.0", "gnu library general public licen[cs]e( version| v)? ?2", "lgpl 2 0", " gnu library general public licen"),
+    ("lgpl-2.1", "gnu lesser general public licen[cs]e( version| v)? ?2 1", "lgpl 2 1", " gnu lesser general public licen"),
+    ("lgpl-3", "gnu lesser general public licen[cs]e( version| v)? ?3", "lgpl 3 0", " gnu lesser general public licen"),
+    ("agpl-3", "gnu affero general public licen[cs]e( version| v)? ?3", "agpl 3 0", " gnu affero general public licen"),
+    ("gfdl", "gnu free documentation licen[cs]e", "gfdl 1 [123]", " gnu free documentation licen"),
     ("bsd-2", "(bsd 2 clause|simplified bsd|freebsd) licen[cs]e", "bsd 2 clause", "bsd"),
-    ("bsd-3", "((new|modified|revised) bsd|bsd 3 clause) licen[cs]e", "bsd 3 clause", "bsd"),
-    ("bsd-4", "(original bsd|bsd 4 clause) licen[cs]e", "bsd 4 clause", "bsd"),
-    ("0bsd", "(zero clause bsd|bsd zero clause) licen[cs]e", "0bsd", "bsd"),
-    ("isc", "isc licen[cs]e", "isc", "isc"),
-    ("mpl-1.1", "mozilla public licen[cs]e( version| v)? ?1 1", "mpl 1 1", "licen"),
-    ("mpl-2", "mozilla public licen[cs]e( version| v)? ?2 0", "mpl 2 0", "licen"),
-    ("epl-1", "eclipse public licen[cs]e( version| v)? ?1 0", "epl 1 0", "licen"),
-    ("epl-2", "eclipse public licen[cs]e( version| v)? ?2 0", "epl 2 0", "licen"),
-    ("cddl-1", "common development and distribution licen[cs]e", "cddl 1 [01]", "licen"),
-    ("cpl-1", "common public licen[cs]e", "cpl 1 0", "licen"),
-    ("eupl-1.2", "european union public licen[cs]e", "eupl 1 [12]", "licen"),
-    ("cecill", "cecill( [abc2])? (free software )?licen[cs]e", "cecill 2 [01]", "cecill"),
-    ("artistic-1", "(original artistic licen[cs]e|artistic licen[cs]e( version)? 1 0)", "artistic 1 0", "artistic"),
-    ("artistic-2", "artistic licen[cs]e( version)? 2( 0)?", "artistic 2 0", "artistic"),
+    ("bsd-3", "((new|modified|revised) bsd|bsd 3 clause) licen[cs]e", "bsd 3 clause", " bsd"),
+    ("bsd-4", "(original bsd|bsd 4 clause) licen[cs]e", "bsd 4 clause", " bsd"),
+    ("0bsd", "(zero clause bsd|bsd zero clause) licen[cs]e", "0bsd", " bsd"),
+    ("isc", "isc licen[cs]e", "isc", " isc licen"),
+    ("mpl-1.1", "mozilla public licen[cs]e( version| v)? ?1 1", "mpl 1 1", " mozilla public licen"),
+    ("mpl-2", "mozilla public licen[cs]e( version| v)? ?2 0", "mpl 2 0", " mozilla public licen"),
+    ("epl-1", "eclipse public licen[cs]e( version| v)? ?1 0", "epl 1 0", " eclipse public licen"),
+    ("epl-2", "eclipse public licen[cs]e( version| v)? ?2 0", "epl 2 0", " eclipse public licen"),
+    ("cddl-1", "common development and distribution licen[cs]e", "cddl 1 [01]", " common development and distribution licen"),
+    ("cpl-1", "common public licen[cs]e", "cpl 1 0", " common public licen"),
+    ("eupl-1.2", "european union public licen[cs]e", "eupl 1 [12]", " european union public licen"),
+    ("cecill", "cecill( [abc2])? (free software )?licen[cs]e", "cecill 2 [01]", " cecill"),
+    ("artistic-1", "(original artistic licen[cs]e|artistic licen[cs]e( version)? 1 0)", "artistic 1 0", " artistic licen"),
+    ("artistic-2", "artistic licen[cs]e( version)? 2( 0)?", "artistic 2 0", " artistic licen"),
     ("zlib", "(zlib( libpng)?|libpng) licen[cs]e", "zlib", "lib"),
-    ("boost-1", "boost software licen[cs]e", "bsl 1 0", "licen"),
-    ("busl-1.1", "business source licen[cs]e", "busl 1 1", "licen"),
-    ("sspl-1", "server side public licen[cs]e", "sspl 1 0", "licen"),
-    ("elastic-2", "elastic licen[cs]e", "elastic 2 0", "elastic"),
-    ("unlicense", "the unlicen[cs]e", "unlicen[cs]e", "unlicen"),
-    ("wtfpl", "do what the fuck you want to public licen[cs]e", "wtfpl", "licen"),
-    ("psf-2", "python software foundation licen[cs]e", "psf 2 0", "licen"),
-    ("php-3", "php licen[cs]e", "php 3 0", "php"),
-    ("ruby", "ruby licen[cs]e", "ruby", "ruby"),
-    ("postgresql", "postgresql licen[cs]e", "postgresql", "postgresql"),
-    ("openssl", "openssl licen[cs]e", "openssl", "openssl"),
-    ("ofl-1.1", "(sil )?open font licen[cs]e", "ofl 1 1", "licen"),
-    ("odbl-1", "open (data commons open )?database licen[cs]e", "odbl 1 0", "licen"),
-    ("odc-by-1", "open data commons attribution licen[cs]e", "odc by 1 0", "licen"),
-    ("ms-pl", "microsoft public licen[cs]e", "ms pl", "licen"),
-    ("ms-rl", "microsoft reciprocal licen[cs]e", "ms rl", "licen"),
-    ("upl-1", "universal permissive licen[cs]e", "upl 1 0", "licen"),
-    ("ncsa", "(university of illinois )?ncsa open source licen[cs]e", "ncsa", "ncsa"),
-    ("afl-3", "academic free licen[cs]e", "afl 3 0", "licen"),
-    ("osl-3", "open software licen[cs]e", "osl 3 0", "licen"),
+    ("boost-1", "boost software licen[cs]e", "bsl 1 0", " boost software licen"),
+    ("busl-1.1", "business source licen[cs]e", "busl 1 1", " business source licen"),
+    ("sspl-1", "server side public licen[cs]e", "sspl 1 0", " server side public licen"),
+    ("elastic-2", "elastic licen[cs]e", "elastic 2 0", " elastic licen"),
+    ("unlicense", "the unlicen[cs]e", "unlicen[cs]e", " the unlicen"),
+    ("wtfpl", "do what the fuck you want to public licen[cs]e", "wtfpl", " you want to public licen"),
+    ("psf-2", "python software foundation licen[cs]e", "psf 2 0", " python software foundation licen"),
+    ("php-3", "php licen[cs]e", "php 3 0", " php licen"),
+    ("ruby", "ruby licen[cs]e", "ruby", " ruby licen"),
+    ("postgresql", "postgresql licen[cs]e", "postgresql", " postgresql licen"),
+    ("openssl", "openssl licen[cs]e", "openssl", " openssl licen"),
+    ("ofl-1.1", "(sil )?open font licen[cs]e", "ofl 1 1", " open font licen"),
+    ("odbl-1", "open (data commons open )?database licen[cs]e", "odbl 1 0", " database licen"),
+    ("odc-by-1", "open data commons attribution licen[cs]e", "odc by 1 0", " open data commons attribution licen"),
+    ("ms-pl", "microsoft public licen[cs]e", "ms pl", " microsoft public licen"),
+    ("ms-rl", "microsoft reciprocal licen[cs]e", "ms rl", " microsoft reciprocal licen"),
+    ("upl-1", "universal permissive licen[cs]e", "upl 1 0", " universal permissive licen"),
+    ("ncsa", "(university of illinois )?ncsa open source licen[cs]e", "ncsa", " ncsa open source licen"),
+    ("afl-3", "academic free licen[cs]e", "afl 3 0", " academic free licen"),
+    ("osl-3", "open software licen[cs]e", "osl 3 0", " open software licen"),
     ("cc0", "(cc0|creative commons zero)( 1 0)?( universal)?", "cc0 1 0", "c"),
     ("cc-by", "(cc by|creative commons attribution)( [1-4] [05])?( international| unported)?( licen[cs]e)?", "cc by [1-4] [05]", "c"),
     ("cc-by-sa", "(cc by sa|creative commons attribution share ?alike)( [1-4] [05])?", "cc by sa [1-4] [05]", "c"),
@@ -82,20 +82,20 @@ LICENSES = [
     ("cc-by-nc-sa", "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( [1-4] [05])?", "cc by nc sa [1-4] [05]", "c"),
     ("cc-by-nc-nd", "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( [1-4] [05])?", "cc by nc nd [1-4] [05]", "c"),
 ]
-# The ways a licence is referred to: pattern around its name or identifier, how sure it is, and priority.
+# The ways a licence is referred to: pattern around its name or identifier, a keyword of it, how sure it is, and priority.
 FORMS = [
-    ("(licen[cs]ed|released|distributed|available|published|provided|made available) under (the )?(terms of )?(the )?{name}", 1.0, 4),
-    ("spdx licen[cs]e identifier {id}", 1.0, 3),
-    ("(opensource org licen[cs]es|spdx org licen[cs]es) {id}", 0.9, 2),
-    ("licen[cs]e {id}", 0.7, 1),
-    ("{name}", 0.6, 0),
+    ("(licen[cs]ed|released|distributed|available|published|provided|made available) under (the )?(terms of )?(the )?{name}", " under ", 1.0, 4),
+    ("spdx licen[cs]e identifier {id}", " spdx licen", 1.0, 3),
+    ("(opensource org licen[cs]es|spdx org licen[cs]es) {id}", " org licen", 0.9, 2),
+    ("licen[cs]e {id}", " licen", 0.7, 1),
+    ("{name}", "", 0.6, 0),
 ]
-# Wording of licence texts and usual short notices: label, keyword, pattern.
+# Wording of licence texts and usual short notices: label, keyword or keywords, pattern.
 WORDINGS = [
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "the above copyright notice and this permission notice", "the above copyright notice and this permission notice (including the next paragraph )?shall be included in all copies or substantial portions of the software"),
-    ("mit", " mit ", "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?mit"),
-    ("mit", " expat ", "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?expat"),
+    ("mit", (" mit ", " under "), "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?mit"),
+    ("mit", (" expat ", " under "), "(licen[cs]ed|released|distributed|available) under (the )?(terms of )?(the )?expat"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3", "endorse or promote products derived from this software", "neither the names? of .{1,200}? may be used to endorse or promote products derived from this software"),
     ("bsd-4", "all advertising materials mentioning", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
@@ -137,25 +137,46 @@ WORDINGS = [
     ("hpnd", "this software and its documentation for any purpose", "permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
     ("cc0", "waives abandons and surrenders", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
 ]
-# A text with neither the pattern nor any keyword of a wording holds no match.
-ANY_KEYWORD = "licen[cs]e|cc by|cc0|creative commons"
+# Every name or form of a licence holds one of these.
+LICENSE_KEYWORDS = ["licen", "cc by", "cc0", "creative commons"]
+
+
+def together(keywords: str | tuple[str, ...]) -> tuple[str, ...]:
+    return (keywords,) if isinstance(keywords, str) else keywords
 
 
 def rules() -> Column:
-    """Every form of every licence, and the wordings, as one constant array."""
+    """Every form of every licence, and the wordings, as one constant array.
+
+    A pattern is tried on texts that hold all its ``keywords``. An identifier is its own keyword, up
+    to its first choice of characters.
+    """
     rows = [
         {
-            "label": label, "keyword": keyword, "sure": sure, "priority": priority,
+            "label": label, "keywords": [keyword if "{name}" in form else f" {short.split('[')[0]}", around], "sure": sure, "priority": priority,
             "pattern": f" {form.format(name=f'({name})', id=f'({short})')}(?= )",
         }
         for label, name, short, keyword in LICENSES
-        for form, sure, priority in FORMS
+        for form, around, sure, priority in FORMS
     ]
-    rows += [{"label": label, "keyword": keyword, "sure": 0.9, "priority": 0, "pattern": f" ({words})(?= )"} for label, keyword, words in WORDINGS]
-    schema = "array<struct<label:string,keyword:string,pattern:string,sure:double,priority:int>>"
+    rows += [{"label": label, "keywords": together(keywords), "sure": 0.9, "priority": 0, "pattern": f" ({words})(?= )"} for label, keywords, words in WORDINGS]
+    schema = "array<struct<label:string,keywords:array<string>,pattern:string,sure:double,priority:int>>"
     return F.from_json(F.lit(json.dumps(rows)), schema)
 
 
+def tried(text: Column) -> Column:
+    """The rules whose keywords a text holds."""
+    return F.filter(rules(), lambda r: F.forall(r["keywords"], lambda k: F.contains(text, k)))
+
+
+def may_match(text: Column) -> Column:
+    """False only for texts that hold no rule's keywords; takes fewer searches than ``tried``."""
+    wanted = {(k,) for k in LICENSE_KEYWORDS} | {together(k) for _, k, _ in WORDINGS}
+    # What holds a longer keyword holds those within it.
+    least = [w for w in wanted if not any(o != w and all(any(part in k for k in w) for part in o) for o in wanted)]
+    return reduce(or_, (reduce(and_, (F.contains(text, F.lit(k)) for k in w)) for w in sorted(least)))
+
+
 def words_only(text: Column) -> Column:
     """The lower-case words of a text, each after one space, with a space at the end."""
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), F.lit(" "))
@@ -218,13 +239,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         ))
 
     none = F.array().cast("array<struct<first:int,last:int,label:string,sure:double>>")
-    tried = F.filter(rules(), lambda r: F.contains(text, r["keyword"]))
-    detections = F.array_sort(F.flatten(F.transform(tried, detect)))
+    detections = F.array_sort(F.flatten(F.transform(tried(text), detect)))
     kept = once(detections, keep_outer)
     return out.select(
         "*", F.greatest(spaces(text) - 1, F.lit(0)).cast("bigint").alias("n_words"),
         F.concat(*[phrase(words, label) for words, label in PHRASES.items()]).alias("phrases"),
-        F.when(reduce(or_, (F.contains(text, F.lit(k)) for k in sorted({k for _, k, _ in WORDINGS})), text.rlike(ANY_KEYWORD)), kept).otherwise(none).alias("licenses"),
+        F.when(may_match(text), kept).otherwise(none).alias("licenses"),
     ).drop("_plain")
 
 
