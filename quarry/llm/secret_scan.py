op1_secret_scan: search only texts that show a trace of a secret

Symptom: op1_secret_scan took 402 CPU seconds a GB over 0.51 GB of documents.
Evidence: Both passes over the text ran four patterns on every document, though 1,349 of 51,282 documents hold a value after a colon or equals sign, the start of an access key or a long run of key characters.
Fix: These three traces are looked for first, the quickest one first, and texts without any are scanned as empty ones. Long runs are matched with a shorter class of the same characters.
Effect: at 0.6 GB of input CPU 486 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3361 -> 1932 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 198 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,7 +27,9 @@ from quarry.llm.common import before_each, documents, once, put_back, set_aside
 ASSIGNED = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[\w+/-]{20,}"
+# A colon or equals sign before eight characters of a value, which every assigned secret has.
+VALUE = r"[:=]\x20*[\"']?[\w+/.=-]{8}"
 
 KINDS = ["assign", "access", "hex", "random"]
 ALPHABETS = {
@@ -147,16 +149,25 @@ def randomness(token: Column) -> Column:
     return F.element_at(steps, 1)
 
 
+def may_hold_secrets(text: Column) -> Column:
+    """False only for texts without any secret or candidate; cheaper than looking for each kind.
+
+    Long hex strings are candidates too. The quickest search comes first.
+    """
+    return text.rlike(VALUE) | F.contains(text, F.lit("AKIA")) | text.rlike(CANDIDATE)
+
+
 def scanned(docs: DataFrame) -> DataFrame:
     """Add ``_base`` (spans of the named kinds) and ``_candidates`` (tested strings outside them)."""
-    text = F.coalesce("text", F.lit(""))
 
     def spans(kind: int, matches: Column) -> Column:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
-    assigned = F.filter(found(text, ASSIGNED), lambda m: F.length(F.regexp_extract(m["match"], ASSIGNED, 2)) >= 8)
-    base = F.concat(spans(0, assigned), spans(1, found(text, ACCESS)), spans(2, found(text, HEX)))
-    mixed = F.filter(found(text, CANDIDATE), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
+    def scan(text: Column) -> Column:
+        assigned = F.filter(found(text, ASSIGNED), lambda m: F.length(F.regexp_extract(m["match"], ASSIGNED, 2)) >= 8)
+        base = F.concat(spans(0, assigned), spans(1, found(text, ACCESS)), spans(2, found(text, HEX)))
+        mixed = F.filter(found(text, CANDIDATE), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
+        return once(F.struct(F.array_sort(base).alias("base"), mixed.alias("mixed")), test)
 
     def test(one: Column) -> Column:
         named = F.transform(one["base"], lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), F.lit(None).cast("string").alias("match")))
@@ -176,9 +187,9 @@ def scanned(docs: DataFrame) -> DataFrame:
             spans.alias("all"), before_each(ends, F.greatest, F.lit(0)).alias("reach"), F.reverse(before_each(starts, F.least, far)).alias("next")
         )
 
-    # Within a function over an array, an element is computed once, however often it is named.
-    both = F.array(F.struct(F.array_sort(base).alias("base"), mixed.alias("mixed")))
-    out = docs.withColumn("_scan", F.element_at(F.transform(both, test), 1))
+    # An empty text stands for those that hold nothing, null ones among them.
+    text = F.when(may_hold_secrets(F.col("text")), F.col("text")).otherwise("")
+    out = docs.withColumn("_scan", once(text, scan))
     return out.withColumn("_base", F.col("_scan.base")).withColumn("_candidates", F.col("_scan.candidates")).drop("_scan")
 
 
